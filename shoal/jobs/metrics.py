@@ -10,8 +10,8 @@ from shoal.operators import metrics
 from shoal.plans.daily import daily_load as run_daily_load
 from shoal.plans.daily import daily_metric_refresh as run_metric_refresh
 from shoal.plans.daily import daily_run as run_daily_run
-from shoal.plans.daily import read_schedule
-from shoal.plans.schedule import backfill, impact_frame, replay_schedule, start_store
+from shoal.plans.schedule import IMPACT_SCHEMA, backfill, start_store
+from shoal.plans.versioned import replay_versioned
 from shoal.schemas import STORED_COLUMNS
 from shoal.session import work_dir
 from shoal.sources.store import EventStore
@@ -118,13 +118,17 @@ def backfill_range(spark, data_dir, start="2022-10-01T00:00:00Z", end="2022-10-0
 _REPLAYS: dict = {}
 
 
-def replayed(spark, data_dir, measure: bool = True):
-    """The store after every run of the schedule, replayed once per session and folder."""
+def replayed(spark, data_dir):
+    """The store after every run of the schedule, built once per session and folder.
+
+    The schedule is applied as one versioned computation (see
+    :mod:`shoal.plans.versioned`), which leaves the same tables as running
+    the daily job for each run in order.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _REPLAYS:
         store = start_store(EventStore(spark, work_dir(spark, "replay")), history(spark, data_dir), START_STAMP)
-        runs = read_schedule(read_table(spark, data_dir, "load_runs"))
-        _REPLAYS[key] = replay_schedule(store, load_sources(spark, data_dir), runs, measure)
+        _REPLAYS[key] = replay_versioned(store, load_sources(spark, data_dir), read_table(spark, data_dir, "load_runs"))
     return _REPLAYS[key]
 
 
@@ -159,4 +163,8 @@ def metric_reconciliation(spark, data_dir) -> DataFrame:
 
 def load_impact_report(spark, data_dir) -> DataFrame:
     """Per run of the schedule: rows inserted and updated, periods recounted, skipped."""
-    return impact_frame(spark, replayed(spark, data_dir))
+    rows = [
+        (s.run_id, s.n_source, s.n_inserted, s.n_updated, s.n_days, s.n_months, s.skipped)
+        for s in replayed(spark, data_dir).summaries
+    ]
+    return spark.createDataFrame(rows, IMPACT_SCHEMA)
