@@ -153,3 +153,45 @@ def partition_rewrite_audit(spark, data_dir, run_id=RUN_ID) -> DataFrame:
         rewritten.alias("rewritten"),
         (rewritten == holds).alias("ok"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the change-capture jobs at the default
+# runtime 2022-09-20T00:00:00Z.
+ROWS_LOADED_ON_RUN_DATE_SQL = """
+SELECT * FROM event_history
+WHERE dl_updated_at >= TIMESTAMPTZ '2022-09-20 00:00:00+00'
+  AND dl_updated_at <  TIMESTAMPTZ '2022-09-21 00:00:00+00'
+"""
+
+TOUCHED_DAYS_SQL = """
+SELECT DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM event_history
+WHERE dl_updated_at >= TIMESTAMPTZ '2022-09-20 00:00:00+00'
+  AND dl_updated_at <  TIMESTAMPTZ '2022-09-21 00:00:00+00'
+"""
+
+TOUCHED_MONTHS_SQL = """
+SELECT DISTINCT CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS event_month
+FROM event_history
+WHERE dl_updated_at >= TIMESTAMPTZ '2022-09-20 00:00:00+00'
+  AND dl_updated_at <  TIMESTAMPTZ '2022-09-21 00:00:00+00'
+"""
+
+EVENTS_OF_TOUCHED_DAYS_SQL = """
+SELECT e.* FROM event_history e
+WHERE CAST(e.event_time AT TIME ZONE 'UTC' AS DATE) IN (""" + TOUCHED_DAYS_SQL + """)
+"""
+
+EVENTS_OF_TOUCHED_MONTHS_SQL = """
+SELECT e.* FROM event_history e
+WHERE CAST(date_trunc('month', e.event_time AT TIME ZONE 'UTC') AS DATE) IN (""" + TOUCHED_MONTHS_SQL + """)
+"""
+
+EVENT_TABLE_LAYOUT_SQL = """
+SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM event_history
+"""
+
+EVENT_TABLE_SCAN_SQL = """
+SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM event_history
+WHERE CAST(event_time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2022-09-01' AND DATE '2022-09-07'
+"""

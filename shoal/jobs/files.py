@@ -324,3 +324,47 @@ def union_batches(spark, data_dir, day=DAY, csv_day=CSV_DAY) -> DataFrame:
     csv = norm.accepted(csv).select(*EVENT_COLUMNS).withColumn("source", F.lit("hourly_csv"))
     json_rows = _day_rows(spark, data_dir, day).select(*EVENT_COLUMNS).withColumn("source", F.lit("pull_files"))
     return json_rows.unionByName(csv, allowMissingColumns=True)
+
+
+# Reference SQL (DuckDB dialect) for the file jobs that need no JSON or CSV
+# parsing, at their default parameters.
+_PULL_TIME = r"""CASE WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^\d{8}-\d{6}\.json$')
+  THEN try_strptime(substr(regexp_extract(path, '([^/]*)$', 1), 1, 15), '%Y%m%d-%H%M%S') AT TIME ZONE 'UTC' END"""
+
+PULL_WINDOW_SCAN_SQL = f"""
+SELECT path, pull_time FROM (SELECT path, {_PULL_TIME} AS pull_time FROM pull_files)
+WHERE pull_time >= TIMESTAMPTZ '2022-10-06 00:00:00+00' AND pull_time < TIMESTAMPTZ '2022-10-07 00:00:00+00'
+"""
+
+PULL_GAPS_SQL = f"""
+WITH hours AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2022-10-01 00:00:00+00', TIMESTAMPTZ '2022-11-30 23:00:00+00',
+                                INTERVAL 1 HOUR)) AS hour_start),
+present AS (
+  SELECT DISTINCT date_trunc('hour', pull_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start
+  FROM (SELECT {_PULL_TIME} AS pull_time FROM pull_files) WHERE pull_time IS NOT NULL)
+SELECT hour_start FROM hours WHERE hour_start NOT IN (SELECT hour_start FROM present)
+"""
+
+LATE_LANDED_FILES_SQL = f"""
+SELECT f.path, f.pull_time, f.landed_at,
+       (epoch_us(f.landed_at) - epoch_us(r.runtime)) / 3600000000.0 AS hours_late
+FROM (SELECT path, landed_at, {_PULL_TIME} AS pull_time FROM pull_files) f
+JOIN load_runs r ON r.kind = 'scheduled' AND r.source = 'pull_files'
+  AND f.pull_time >= r.window_start AND f.pull_time < r.window_end
+WHERE f.landed_at > r.runtime
+"""
+
+CSV_HEADER_DRIFT_SQL = """
+WITH h AS (
+  SELECT path, string_split(trim(split_part(replace(body, chr(13), ''), chr(10), 1), '"'), '","') AS header
+  FROM hourly_csv),
+k AS (SELECT ['distinct_id', 'elements', 'event', 'event_time', 'file', 'geoip_city_name',
+              'geoip_continent_code', 'geoip_continent_name', 'geoip_country_code', 'geoip_country_name',
+              'geoip_latitude', 'geoip_longitude', 'geoip_subdivision_1_code', 'geoip_subdivision_1_name',
+              'geoip_time_zone', 'uuid'] AS known)
+SELECT path,
+       list_sort(list_filter(known, lambda x: NOT list_contains(header, x))) AS missing,
+       list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains(known, x)))) AS extra
+FROM h, k
+"""

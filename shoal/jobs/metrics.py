@@ -168,3 +168,49 @@ def load_impact_report(spark, data_dir) -> DataFrame:
         for s in replayed(spark, data_dir).summaries
     ]
     return spark.createDataFrame(rows, IMPACT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over the input tables, used to test the jobs
+# above.  Times are taken in UTC explicitly.
+DAU_SQL = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       COUNT(DISTINCT distinct_id) AS cnt
+FROM event_history
+GROUP BY 1
+"""
+
+MAU_SQL = """
+SELECT CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS event_month,
+       COUNT(DISTINCT distinct_id) AS cnt
+FROM event_history
+GROUP BY 1
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT max(dl_updated_at) AS mark FROM event_history
+"""
+
+FULL_REFRESH_SQL = """
+SELECT 'dau' AS metric, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS period,
+       COUNT(DISTINCT distinct_id) AS cnt, TIMESTAMPTZ '2022-09-28 00:00:00+00' AS dl_updated_at
+FROM event_history GROUP BY 2
+UNION ALL
+SELECT 'mau', CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE),
+       COUNT(DISTINCT distinct_id), TIMESTAMPTZ '2022-09-28 00:00:00+00'
+FROM event_history GROUP BY 2
+"""
+
+HIGH_WATER_FILTER_SQL = """
+WITH target AS (SELECT TIMESTAMPTZ '2022-09-28 00:00:00+00' AS mark FROM event_history LIMIT 1),
+cand AS (
+  SELECT 'dau' AS metric, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS period,
+         COUNT(DISTINCT distinct_id) AS cnt, TIMESTAMPTZ '2022-10-02 00:00:00+00' AS dl_updated_at
+  FROM event_history GROUP BY 2
+  UNION ALL
+  SELECT 'mau', CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE),
+         COUNT(DISTINCT distinct_id), TIMESTAMPTZ '2022-10-02 00:00:00+00'
+  FROM event_history GROUP BY 2
+)
+SELECT cand.* FROM cand
+WHERE cand.dl_updated_at >= coalesce((SELECT max(mark) FROM target), TIMESTAMPTZ '0001-01-01 00:00:00+00')
+"""
