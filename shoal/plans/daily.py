@@ -22,7 +22,7 @@ from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
 from shoal.schemas import EVENT_COLUMNS, STORED_COLUMNS
 from shoal.sources.csv_exports import parse_export_bodies, select_exports, typed_export_rows
-from shoal.sources.store import EventStore, delete_path
+from shoal.sources.store import EventStore, delete_path, materialize
 
 SOURCE_PULLS = "pull_files"
 SOURCE_CSV = "hourly_csv"
@@ -89,12 +89,10 @@ class LoadSources:
 
     def prepare(self, work: str) -> "LoadSources":
         pulls = parsed_records(self.pull_files).withColumn("pull_date", F.to_date("pull_time"))
-        pulls.write.partitionBy("pull_date").parquet(f"{work}/pull_rows")
-        self._pull_rows = self.spark.read.parquet(f"{work}/pull_rows")
+        self._pull_rows = materialize(pulls, f"{work}/pull_rows", "pull_date")
         csv = csv_source_rows(self.hourly_csv).withColumn("pull_time", export_start(F.col("path")))
         csv = csv.withColumn("pull_date", F.to_date("pull_time"))
-        csv.write.partitionBy("pull_date").parquet(f"{work}/csv_rows")
-        self._csv_rows = self.spark.read.parquet(f"{work}/csv_rows")
+        self._csv_rows = materialize(csv, f"{work}/csv_rows", "pull_date")
         return self
 
     def rows_for(self, run: LoadRun) -> DataFrame:
@@ -161,8 +159,7 @@ def daily_load(
         report.rejects_path = f"{work}/rejects"
         source_rows = source_rows.where(F.col("reason").isNull())
     stamped = stamp_load_time(source_rows.select(*EVENT_COLUMNS), runtime)
-    dedup_events(stamped).write.mode("overwrite").parquet(f"{work}/source")
-    source = spark.read.parquet(f"{work}/source").select(*STORED_COLUMNS)
+    source = materialize(dedup_events(stamped), f"{work}/source").select(*STORED_COLUMNS)
     if measure:
         actions = merge_match(source, store.events()).groupBy("action").count().collect()
         counts = {r["action"]: r["count"] for r in actions}
@@ -192,10 +189,8 @@ def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> R
     events = store.events()
     fresh_dau, fresh_mau = recount_touched(events, runtime)
     stage = f"{store.root}/_staging/refresh-{uuid.uuid4().hex}"
-    fresh_dau.write.parquet(f"{stage}/dau")
-    fresh_mau.write.parquet(f"{stage}/mau")
-    fresh_dau = spark.read.parquet(f"{stage}/dau")
-    fresh_mau = spark.read.parquet(f"{stage}/mau")
+    fresh_dau = materialize(fresh_dau, f"{stage}/dau")
+    fresh_mau = materialize(fresh_mau, f"{stage}/mau")
     report = RefreshReport(
         runtime=utc(runtime),
         skipped_dau=_precedes(runtime, _mark(store.dau())),

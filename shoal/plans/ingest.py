@@ -17,6 +17,7 @@ from shoal.functions.ids import DEFAULT_ID_DIGITS
 from shoal.operators.normalize import normalize, record_keys, strip_key_marker
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.csv_exports import write_hourly_exports
+from shoal.sources.store import materialize
 from shoal.sources.pulls import quarantine, records_of, select_window, with_pull_time
 
 
@@ -71,21 +72,20 @@ def hourly_ingest(
     export per non-empty pull hour.  Returns the accepted rows (16 columns).
     """
     parsed = parsed_records(files, start, end, id_digits)
-    parsed.write.mode("overwrite").parquet(f"{out_dir}/records")
-    stored = spark.read.parquet(f"{out_dir}/records")
+    stored = materialize(parsed, f"{out_dir}/records")
 
     in_window = select_window(files, start, end)
     misnamed = with_pull_time(files).where(F.col("pull_time").isNull()).drop("pull_time")
     bad = quarantine(in_window.drop("pull_time").unionByName(misnamed))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    unknown_keys(files, start, end).write.mode("overwrite").parquet(f"{out_dir}/unknown_keys")
+    quarantined = materialize(bad, f"{out_dir}/quarantine")
+    unknown = materialize(unknown_keys(files, start, end), f"{out_dir}/unknown_keys")
 
     good = stored.where(F.col("reason").isNull())
     write_hourly_exports(good, f"{out_dir}/exports")
     return IngestOutput(
         rows=good.select(*EVENT_COLUMNS),
         rejects=stored.where(F.col("reason").isNotNull()).select("path", "pos", "reason"),
-        quarantined=spark.read.parquet(f"{out_dir}/quarantine"),
-        unknown_keys=spark.read.parquet(f"{out_dir}/unknown_keys"),
+        quarantined=quarantined,
+        unknown_keys=unknown,
         exports_path=f"{out_dir}/exports",
     )

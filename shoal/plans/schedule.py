@@ -14,7 +14,7 @@ from shoal.operators.metrics import full_refresh
 from shoal.plans.daily import SOURCE_PULLS, LoadReport, LoadRun, LoadSources, RefreshReport, daily_run
 from shoal.plans.ingest import parsed_records
 from shoal.sources.csv_exports import write_hourly_exports
-from shoal.sources.store import EventStore
+from shoal.sources.store import EventStore, materialize
 
 IMPACT_SCHEMA = T.StructType(
     [
@@ -90,8 +90,7 @@ def backfill(
     spark = store.spark
     lo, hi = utc(start), utc(end)
     parsed = parsed_records(pull_files, lo, hi).withColumn("pull_date", F.to_date("pull_time"))
-    parsed.write.partitionBy("pull_date").parquet(f"{store.root}/_backfill/records")
-    records = spark.read.parquet(f"{store.root}/_backfill/records")
+    records = materialize(parsed, f"{store.root}/_backfill/records", "pull_date")
     write_hourly_exports(records.where(F.col("reason").isNull()), exports_dir, replace=True)
 
     sources = LoadSources(spark, pull_files, None)

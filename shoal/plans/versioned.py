@@ -39,7 +39,7 @@ from shoal.functions.times import utc
 from shoal.operators.merge import survivor_order
 from shoal.plans.daily import SOURCE_CSV, SOURCE_PULLS, LoadSources
 from shoal.schemas import EVENT_COLUMNS, KEY_COLUMNS, STORED_COLUMNS
-from shoal.sources.store import EventStore
+from shoal.sources.store import EventStore, materialize
 
 
 def run_days(load_runs: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ class VersionedResult:
     summaries: list[RunSummary]
 
     def versions(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.versions_path)
+        return self.store.spark.read.option("basePath", self.versions_path).parquet(self.versions_path)
 
     def skipped_runs(self) -> list[int]:
         return [s.run_id for s in self.summaries if s.skipped]
@@ -231,11 +231,8 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
 
     tagged = dedup_per_run(tagged_source_rows(sources, load_runs))
     versions_path = f"{store.root}/versions"
-    key_versions(start_events, tagged).write.partitionBy("event_date").parquet(versions_path)
-    versions = spark.read.parquet(versions_path)
-
-    touched_pairs(versions, load_runs).write.parquet(f"{store.root}/_touched")
-    touched = spark.read.parquet(f"{store.root}/_touched")
+    versions = materialize(key_versions(start_events, tagged), versions_path, "event_date")
+    touched = materialize(touched_pairs(versions, load_runs), f"{store.root}/_touched")
     summaries = summarize(versions, touched, load_runs)
     apply_guard(summaries, _mark(start_dau), "skipped_dau")
     apply_guard(summaries, _mark(start_mau), "skipped_mau")

@@ -42,6 +42,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back with the same schema.
+
+    This cuts the lineage at a shared-storage copy (a lost executor never
+    forces the upstream work to be redone) and works for empty results too.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    schema = df.schema
+    if partition_by:
+        moved = [f for f in schema.fields if f.name != partition_by] + [schema[partition_by]]
+        schema = T.StructType(moved)
+    return df.sparkSession.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``event_time``, when it is missing."""
     if "event_date" in events.columns:

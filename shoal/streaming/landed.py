@@ -35,7 +35,7 @@ from shoal.plans.daily import daily_load, daily_metric_refresh
 from shoal.plans.ingest import parsed_records
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.pulls import quarantine
-from shoal.sources.store import EventStore
+from shoal.sources.store import EventStore, materialize
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -105,9 +105,7 @@ class BatchLoader:
         quarantine(files).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             f"{self.store.root}/quarantine"
         )
-        parsed = parsed_records(files)
-        parsed.write.parquet(f"{work}/records")
-        records = spark.read.parquet(f"{work}/records")
+        records = materialize(parsed_records(files), f"{work}/records")
         rejected(records).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             f"{self.store.root}/rejects"
         )
