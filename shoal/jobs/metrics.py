@@ -41,8 +41,7 @@ def full_refresh(spark, data_dir, runtime=START_STAMP) -> DataFrame:
     ``runtime``; both tables are overwritten whole."""
     store = EventStore(spark, work_dir(spark, "full-refresh")).init_tables()
     daily, monthly = metrics.full_refresh(history(spark, data_dir), runtime)
-    store.write_dau(daily)
-    store.write_mau(monthly)
+    store.rebuild_metrics(daily, monthly)
     return metrics.as_metric_rows(store.dau(), store.mau())
 
 

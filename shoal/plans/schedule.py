@@ -42,8 +42,7 @@ def start_store(store: EventStore, history: DataFrame, metrics_runtime) -> Event
     """Event table from ``history``; dau and mau rebuilt from it at ``metrics_runtime``."""
     store.load_history(history)
     dau, mau = full_refresh(store.events(), metrics_runtime)
-    store.write_dau(dau)
-    store.write_mau(mau)
+    store.rebuild_metrics(dau, mau)
     return store
 
 

@@ -168,11 +168,26 @@ class EventStore:
         delete_path(self.spark, stage)
 
     def load_history(self, history: DataFrame) -> "EventStore":
-        """Start the event table from existing rows (17 columns)."""
+        """Start the event table from existing rows (17 columns), replacing it whole.
+
+        Nothing of the old table survives, so the rows are written straight
+        into place without a staging copy; the step can simply be rerun.
+        """
+        rows = history.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
+        event_layout(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "event_date"
+        ).parquet(self.events_path)
         self.init_tables()
-        self.write_events(history.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields]))
         return self
 
+    def rebuild_metrics(self, dau: DataFrame, mau: DataFrame) -> None:
+        """Replace both metric tables whole (a full refresh); rerunnable."""
+        out = dau.select("event_date", "cnt", "dl_updated_at").withColumn("event_month", F.trunc("event_date", "month"))
+        out.repartition("event_month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "event_month"
+        ).parquet(self.dau_path)
+        mau.select("event_month", "cnt", "dl_updated_at").coalesce(1).write.mode("overwrite").parquet(self.mau_path)
+
     def partition_files(self) -> DataFrame:
         """``(event_date, file, modified_at)`` of every data file in the event table."""
         return (
