@@ -56,7 +56,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running table jobs")
         root = tempfile.mkdtemp(prefix="shoal-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
     path = f"{root.rstrip('/')}/shoal/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
