@@ -74,6 +74,17 @@ def _latest(df: DataFrame, column: str):
     return utc(value) if value is not None else None
 
 
+def _write_batch_part(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's side output as its own ``batch_id`` partition.
+
+    A micro-batch may run again after a failure; overwriting only its own
+    partition keeps the side output free of duplicates.
+    """
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
+
+
 class BatchLoader:
     """The ``foreachBatch`` body: load one micro-batch of landed files."""
 
@@ -102,13 +113,9 @@ class BatchLoader:
         stamp = self.batch_stamp(files)
         if stamp is None:
             return
-        quarantine(files).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{self.store.root}/quarantine"
-        )
+        _write_batch_part(quarantine(files), batch_id, f"{self.store.root}/quarantine")
         records = materialize(parsed_records(files), f"{work}/records")
-        rejected(records).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{self.store.root}/rejects"
-        )
+        _write_batch_part(rejected(records), batch_id, f"{self.store.root}/rejects")
         daily_load(self.store, accepted(records).select(*EVENT_COLUMNS), stamp, f"{work}/load")
         if self.refresh_metrics:
             daily_metric_refresh(self.store, stamp)
