@@ -53,6 +53,16 @@ def new_users_daily(spark, data_dir) -> DataFrame:
     return reports.new_users_daily(history(spark, data_dir))
 
 
+def weekly_active_users(spark, data_dir) -> DataFrame:
+    """Exact distinct users per Monday-start UTC week of the event table."""
+    return reports.weekly_active_users(history(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir) -> DataFrame:
+    """Users of each first-active month who are active again 0, 1, 2... months later."""
+    return reports.cohort_retention(history(spark, data_dir))
+
+
 def metric_invariant_check(spark, data_dir) -> DataFrame:
     """Per month: largest daily count <= monthly count <= sum of daily counts."""
     dau, mau = _refreshed(spark, data_dir)
@@ -213,3 +223,30 @@ SELECT latest,
             THEN 'pass' ELSE 'error' END AS status
 FROM l
 """
+
+WEEKLY_ACTIVE_USERS_SQL = """
+SELECT CAST(date_trunc('week', CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+       COUNT(DISTINCT distinct_id) AS cnt
+FROM event_history
+GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT distinct_id,
+         CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS active_month
+  FROM event_history
+),
+tagged AS (
+  SELECT active_month, min(active_month) OVER (PARTITION BY distinct_id) AS cohort_month FROM pairs
+),
+counts AS (
+  SELECT cohort_month,
+         CAST(date_diff('month', cohort_month, active_month) AS INTEGER) AS months_since,
+         COUNT(*) AS n_users
+  FROM tagged GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, c.n_users, s.n_users AS cohort_size,
+       c.n_users / s.n_users AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""

@@ -106,6 +106,41 @@ def new_users_daily(events: DataFrame) -> DataFrame:
     return per_day.withColumn("cumulative_users", F.sum("new_users").over(running).cast("bigint"))
 
 
+def weekly_active_users(events: DataFrame) -> DataFrame:
+    """Exact distinct users per week starting Monday (UTC): ``week_start, cnt``."""
+    week = F.to_date(F.date_trunc("week", event_day(events)))
+    return events.groupBy(week.alias("week_start")).agg(F.count_distinct("distinct_id").alias("cnt"))
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Monthly cohorts by first active month, and how many return each later month.
+
+    ``cohort_month, months_since, n_users, cohort_size, retention``: of the
+    users first active in ``cohort_month``, ``n_users`` are active again
+    ``months_since`` months later.  One shuffle on the user: each user's set
+    of active months is combined map-side (so a user with many events costs
+    one small set per partition) and is bounded by the calendar, not by the
+    number of events.  The per-cohort counts are one row per cohort and
+    offset, so the cohort size is a window over them.
+    """
+    month = F.trunc(event_day(events), "month")
+    per_user = events.groupBy("distinct_id").agg(F.collect_set(month).alias("months"))
+    active = per_user.select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month")
+    )
+    since = F.months_between("active_month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_users"))
+    first = F.when(F.col("months_since") == 0, F.col("n_users"))
+    size = F.max(first).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month",
+        "months_since",
+        "n_users",
+        size.alias("cohort_size"),
+        (F.col("n_users") / size).alias("retention"),
+    )
+
+
 def metric_invariant_check(dau: DataFrame, mau: DataFrame) -> DataFrame:
     """Per month in either table: ``max_dau <= mau <= sum_dau``."""
     daily = dau.groupBy(F.trunc("event_date", "month").alias("event_month")).agg(

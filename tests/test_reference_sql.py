@@ -27,6 +27,8 @@ CASES = [
     ("monthly_activity_summary", reports.monthly_activity_summary, reports.MONTHLY_ACTIVITY_SUMMARY_SQL),
     ("active_users_by_country", reports.active_users_by_country, reports.ACTIVE_USERS_BY_COUNTRY_SQL),
     ("new_users_daily", reports.new_users_daily, reports.NEW_USERS_DAILY_SQL),
+    ("weekly_active_users", reports.weekly_active_users, reports.WEEKLY_ACTIVE_USERS_SQL),
+    ("cohort_retention", reports.cohort_retention, reports.COHORT_RETENTION_SQL),
     ("metric_invariant_check", reports.metric_invariant_check, reports.METRIC_INVARIANT_CHECK_SQL),
     ("check_not_null", reports.check_not_null, reports.CHECK_NOT_NULL_STATUS_SQL),
     ("check_expression", reports.check_expression, reports.CHECK_EXPRESSION_STATUS_SQL),
