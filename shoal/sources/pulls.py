@@ -82,10 +82,25 @@ def classify(files: DataFrame) -> DataFrame:
     )
 
 
+def _readable(value: Column) -> Column:
+    """``value`` for a readable file, else NULL, which a generator turns into no rows.
+
+    Files are dropped inside the generator rather than by a filter: a filter
+    on ``status`` would be pushed below the projection that parses the body
+    and parse every body a second time.
+    """
+    return F.when(F.col("status") == "ok", value)
+
+
 def quarantine(files: DataFrame) -> DataFrame:
-    """``(path, reason)`` for every .json file that cannot be read; one row per file."""
+    """``(path, reason)`` for every .json file that cannot be read; one row per file.
+
+    The reason is exploded from a one-element array, not filtered, for the
+    reason given in :func:`_readable`.
+    """
     checked = classify(files.where(is_json_name(F.col("path"))))
-    return checked.where(F.col("status") != "ok").select("path", F.col("status").alias("reason"))
+    reason = F.when(F.col("status") != "ok", F.array("status"))
+    return checked.select("path", F.explode(reason).alias("reason"))
 
 
 def records_of(files: DataFrame) -> DataFrame:
@@ -95,25 +110,17 @@ def records_of(files: DataFrame) -> DataFrame:
     ``pos`` and ``rec``, its top-level keys and values as an ordered string map.
     """
     checked = classify(files.where(is_json_name(F.col("path"))))
-    return checked.where(F.col("status") == "ok").select(
-        "path", "pull_time", F.posexplode("records").alias("pos", "rec")
-    )
+    return checked.select("path", "pull_time", F.posexplode(_readable(F.col("records"))).alias("pos", "rec"))
 
 
 def element_texts(files: DataFrame) -> DataFrame:
     """Like :func:`records_of`, with each element also as its own JSON text."""
     checked = classify(files.where(is_json_name(F.col("path"))))
-    readable = checked.where(F.col("status") == "ok").select(
-        "path",
-        "pull_time",
-        "records",
-        F.from_json(F.col("body"), "array<string>", STRICT_OPTIONS).alias("texts"),
+    texts = F.from_json(F.col("body"), "array<string>", STRICT_OPTIONS)
+    pairs = _readable(F.arrays_zip(F.col("records").alias("rec"), texts.alias("text")))
+    return checked.select("path", "pull_time", F.posexplode(pairs).alias("pos", "e")).select(
+        "path", "pull_time", "pos", F.col("e.rec").alias("rec"), F.col("e.text").alias("record")
     )
-    return readable.select(
-        "path",
-        "pull_time",
-        F.posexplode(F.arrays_zip(F.col("records").alias("rec"), F.col("texts").alias("text"))).alias("pos", "e"),
-    ).select("path", "pull_time", "pos", F.col("e.rec").alias("rec"), F.col("e.text").alias("record"))
 
 
 __all__ = [

@@ -47,8 +47,11 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 
     This cuts the lineage at a shared-storage copy (a lost executor never
     forces the upstream work to be redone) and works for empty results too.
+    A partitioned copy is first rebalanced on the partition column, so each
+    partition is written by few tasks (adaptive execution splits a large one)
+    instead of every task writing a small file into every partition.
     """
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
