@@ -1,9 +1,9 @@
 """Hourly ingest: pull files of a window to typed event rows and CSV exports.
 
-One scan parses every selected file once; the parsed rows are written to the
-job's folder (cutting the lineage, so the bodies are never parsed twice) and
-every output — accepted rows, rejects, quarantine, unknown keys, exports — is
-read from that copy.
+One scan parses every selected file once; the classified files and their
+parsed records are written to the job's folder (cutting the lineage, so the
+bodies are never parsed twice) and every output — accepted rows, rejects,
+quarantine, unknown keys, exports — is read from those copies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from shoal.operators.normalize import normalize, record_keys, strip_key_marker
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.csv_exports import write_hourly_exports
 from shoal.sources.store import materialize
-from shoal.sources.pulls import quarantine, records_of, select_window, with_pull_time
+from shoal.sources.pulls import checked_files, exploded, quarantined, records_of, select_window, with_pull_time
 
 
 def parsed_records(files: DataFrame, start=None, end=None, id_digits: int | None = DEFAULT_ID_DIGITS) -> DataFrame:
@@ -35,7 +35,12 @@ def parsed_records(files: DataFrame, start=None, end=None, id_digits: int | None
 def unknown_keys(files: DataFrame, start=None, end=None) -> DataFrame:
     """``(pull_date, key_name, n_records)`` for record keys with no table column."""
     chosen = select_window(files, start, end) if start is not None else with_pull_time(files)
-    recs = records_of(chosen)
+    return key_report(records_of(chosen))
+
+
+def key_report(recs: DataFrame) -> DataFrame:
+    """``(pull_date, key_name, n_records)`` of record keys with no table column,
+    from exploded records (``pull_time, rec``)."""
     keys = recs.select(
         F.to_date("pull_time").alias("pull_date"), F.explode(record_keys(strip_key_marker(F.col("rec")))).alias("key_name")
     )
@@ -71,21 +76,20 @@ def hourly_ingest(
     names are not pull times), ``unknown_keys/`` and ``exports/``, one CSV
     export per non-empty pull hour.  Returns the accepted rows (16 columns).
     """
-    parsed = parsed_records(files, start, end, id_digits)
-    stored = materialize(parsed, f"{out_dir}/records")
-
     in_window = select_window(files, start, end)
-    misnamed = with_pull_time(files).where(F.col("pull_time").isNull()).drop("pull_time")
-    bad = quarantine(in_window.drop("pull_time").unionByName(misnamed))
-    quarantined = materialize(bad, f"{out_dir}/quarantine")
-    unknown = materialize(unknown_keys(files, start, end), f"{out_dir}/unknown_keys")
+    misnamed = with_pull_time(files).where(F.col("pull_time").isNull())
+    checked = materialize(checked_files(in_window.unionByName(misnamed)), f"{out_dir}/files")
+    recs = exploded(checked)
+    stored = materialize(normalize(recs, id_digits), f"{out_dir}/records")
+    quarantine_rows = materialize(quarantined(checked), f"{out_dir}/quarantine")
+    unknown = materialize(key_report(recs), f"{out_dir}/unknown_keys")
 
     good = stored.where(F.col("reason").isNull())
     write_hourly_exports(good, f"{out_dir}/exports")
     return IngestOutput(
         rows=good.select(*EVENT_COLUMNS),
         rejects=stored.where(F.col("reason").isNotNull()).select("path", "pos", "reason"),
-        quarantined=quarantined,
+        quarantined=quarantine_rows,
         unknown_keys=unknown,
         exports_path=f"{out_dir}/exports",
     )

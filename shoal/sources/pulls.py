@@ -98,19 +98,33 @@ def quarantine(files: DataFrame) -> DataFrame:
     The reason is exploded from a one-element array, not filtered, for the
     reason given in :func:`_readable`.
     """
-    checked = classify(files.where(is_json_name(F.col("path"))))
+    return quarantined(checked_files(files))
+
+
+def checked_files(files: DataFrame) -> DataFrame:
+    """The .json files, classified: ``path, pull_time, status, records``."""
+    return classify(files.where(is_json_name(F.col("path")))).select("path", "pull_time", "status", "records")
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """``(path, reason)`` of the classified files that cannot be read."""
     reason = F.when(F.col("status") != "ok", F.array("status"))
     return checked.select("path", F.explode(reason).alias("reason"))
 
 
+def exploded(checked: DataFrame) -> DataFrame:
+    """One row per array element of the readable classified files:
+    ``path, pull_time, pos, rec``."""
+    return checked.select("path", "pull_time", F.posexplode(_readable(F.col("records"))).alias("pos", "rec"))
+
+
 def records_of(files: DataFrame) -> DataFrame:
     """One row per array element of every readable file, repeats kept.
 
     Columns: the file's ``path`` and ``pull_time``, the element's 0-based
     ``pos`` and ``rec``, its top-level keys and values as an ordered string map.
     """
-    checked = classify(files.where(is_json_name(F.col("path"))))
-    return checked.select("path", "pull_time", F.posexplode(_readable(F.col("records"))).alias("pos", "rec"))
+    return exploded(checked_files(files))
 
 
 def element_texts(files: DataFrame) -> DataFrame:
@@ -129,6 +143,9 @@ __all__ = [
     "pull_window_scan",
     "classify",
     "quarantine",
+    "checked_files",
+    "quarantined",
+    "exploded",
     "records_of",
     "element_texts",
     "base_name",

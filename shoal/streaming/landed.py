@@ -30,11 +30,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoal.functions.times import utc
-from shoal.operators.normalize import accepted, rejected
+from shoal.operators.normalize import accepted, normalize, rejected
 from shoal.plans.daily import daily_load, daily_metric_refresh
-from shoal.plans.ingest import parsed_records
 from shoal.schemas import EVENT_COLUMNS
-from shoal.sources.pulls import quarantine
+from shoal.sources.pulls import checked_files, exploded, quarantined, with_pull_time
 from shoal.sources.store import EventStore, materialize
 
 LANDING_SCHEMA = T.StructType(
@@ -113,8 +112,9 @@ class BatchLoader:
         stamp = self.batch_stamp(files)
         if stamp is None:
             return
-        _write_batch_part(quarantine(files), batch_id, f"{self.store.root}/quarantine")
-        records = materialize(parsed_records(files), f"{work}/records")
+        checked = materialize(checked_files(with_pull_time(files)), f"{work}/checked")
+        _write_batch_part(quarantined(checked), batch_id, f"{self.store.root}/quarantine")
+        records = materialize(normalize(exploded(checked)), f"{work}/records")
         _write_batch_part(rejected(records), batch_id, f"{self.store.root}/rejects")
         daily_load(self.store, accepted(records).select(*EVENT_COLUMNS), stamp, f"{work}/load")
         if self.refresh_metrics:
