@@ -147,14 +147,17 @@ def daily_load(
 ) -> LoadReport:
     """Stamp, dedup and upsert one run's source rows into the event table.
 
-    Rejected rows (``reason`` set) are written to ``work/rejects``.  The
-    deduplicated source is written once to ``work/source`` so the touched-day
-    list, the anti-join and the union all read the same copy.  Only the
-    event-date partitions holding source keys are rewritten.
+    The run's typed rows are staged once in ``work/rows``, so a window of raw
+    files is parsed a single time; rejected rows (``reason`` set) are written
+    from that copy to ``work/rejects``.  The deduplicated source is written
+    once to ``work/source`` so the touched-day list, the anti-join and the
+    union all read the same copy.  Only the event-date partitions holding
+    source keys are rewritten.
     """
     spark = store.spark
     report = LoadReport(run_id=run_id)
     if "reason" in source_rows.columns:
+        source_rows = materialize(source_rows, f"{work}/rows")
         source_rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/rejects")
         report.rejects_path = f"{work}/rejects"
         source_rows = source_rows.where(F.col("reason").isNull())
