@@ -90,22 +90,27 @@ def as_metric_rows(dau: DataFrame, mau: DataFrame) -> DataFrame:
     )
 
 
-def recount_touched(events: DataFrame, runtime) -> tuple[DataFrame, DataFrame]:
+def recount_touched(events: DataFrame, runtime, user_days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Recount every day and month the run date's loads touched, from all rows.
 
+    Touched periods come from the rows of ``events`` stamped on the run date.
+    The counts are taken from ``user_days`` (each user once per day with
+    events) when given, which holds the same users per period as the events
+    but at most one row per user and day; otherwise from ``events`` itself.
     Returns ``(dau_rows, mau_rows)`` stamped with ``runtime``.
     """
     stamp = F.date_trunc("second", ts_literal(runtime))
     days = touched_days(events, runtime)
     months = days.select(F.trunc("event_date", "month").alias("event_month")).distinct()
-    dau = daily_active_users(events_of_days(events, days)).withColumn("dl_updated_at", stamp)
-    mau = monthly_active_users(events_of_months(events, months)).withColumn("dl_updated_at", stamp)
+    counted = events if user_days is None else user_days
+    dau = daily_active_users(events_of_days(counted, days)).withColumn("dl_updated_at", stamp)
+    mau = monthly_active_users(events_of_months(counted, months)).withColumn("dl_updated_at", stamp)
     return dau, mau
 
 
-def late_data_recompute(events: DataFrame, runtime) -> DataFrame:
+def late_data_recompute(events: DataFrame, runtime, user_days: DataFrame | None = None) -> DataFrame:
     """The touched periods' fresh counts as ``(metric, period, cnt, dl_updated_at)``."""
-    dau, mau = recount_touched(events, runtime)
+    dau, mau = recount_touched(events, runtime, user_days)
     return as_metric_rows(dau, mau)
 
 

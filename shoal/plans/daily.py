@@ -184,13 +184,15 @@ def _precedes(runtime, mark) -> bool:
 def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> RefreshReport:
     """Recount the periods the run date's loads touched and upsert dau and mau.
 
+    Counts are read from the store's ``user_days`` table, so a month's recount
+    costs one row per user and day rather than a scan of the month's events.
+
     A table whose latest stamp is later than ``runtime`` is left unchanged and
     the skip is reported.  Only the touched months' partitions of ``dau`` are
     rewritten (every row of each); ``mau`` is small and rewritten whole.
     """
     spark = store.spark
-    events = store.events()
-    fresh_dau, fresh_mau = recount_touched(events, runtime)
+    fresh_dau, fresh_mau = recount_touched(store.events(), runtime, store.user_days())
     stage = f"{store.root}/_staging/refresh-{uuid.uuid4().hex}"
     fresh_dau = materialize(fresh_dau, f"{stage}/dau")
     fresh_mau = materialize(fresh_mau, f"{stage}/mau")

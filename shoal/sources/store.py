@@ -7,6 +7,10 @@ Layout under one root folder:
   by ``dl_updated_at`` so Parquet statistics can skip row groups by load stamp.
 - ``dau/``: ``event_date, cnt, dl_updated_at``, partitioned by ``event_month``.
 - ``mau/``: ``event_month, cnt, dl_updated_at``, unpartitioned (one row a month).
+- ``user_days/``: ``distinct_id`` per ``event_date`` partition, the distinct
+  users who have events that day.  It is derived from the event table and
+  rewritten with it, partition for partition, so recounting a day or a month
+  reads at most one row per user and day instead of every event.
 
 Plain Parquet has no MERGE, so a change is written as whole partitions: the new
 content of every touched partition is first written to a staging folder
@@ -27,6 +31,9 @@ from shoal.schemas import DAU_SCHEMA, EVENT_SCHEMA, EVENT_TABLE_SCHEMA, MAU_SCHE
 from shoal.session import configure
 
 DAU_TABLE_SCHEMA = T.StructType([*DAU_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
+USER_DAYS_SCHEMA = T.StructType(
+    [T.StructField("distinct_id", T.LongType(), True), T.StructField("event_date", T.DateType(), True)]
+)
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
@@ -90,6 +97,7 @@ class EventStore:
         self.events_path = f"{self.root}/events"
         self.dau_path = f"{self.root}/dau"
         self.mau_path = f"{self.root}/mau"
+        self.user_days_path = f"{self.root}/user_days"
 
     # -- creation -----------------------------------------------------------
 
@@ -106,6 +114,8 @@ class EventStore:
                 if part:
                     writer = writer.partitionBy(part)
                 writer.parquet(path)
+        if not _exists(self.spark, self.user_days_path):
+            self._write_user_days(self.events(), replace_all=True)
         return self
 
     def seed_metrics(self, period: str, stamp: str) -> None:
@@ -137,6 +147,12 @@ class EventStore:
     def mau(self) -> DataFrame:
         return self.spark.read.schema(MAU_SCHEMA).parquet(self.mau_path)
 
+    def user_days(self) -> DataFrame:
+        """``(distinct_id, event_date)``: each user once per day with events."""
+        return self.spark.read.schema(USER_DAYS_SCHEMA).option("basePath", self.user_days_path).parquet(
+            self.user_days_path
+        )
+
     # -- writes -------------------------------------------------------------
 
     def _staged_swap(self, rows: DataFrame, path: str, schema: T.StructType, partition: str | None) -> None:
@@ -153,8 +169,33 @@ class EventStore:
         delete_path(self.spark, stage)
 
     def write_events(self, rows: DataFrame) -> None:
-        """Replace the event-date partitions present in ``rows`` with exactly ``rows``."""
-        self._staged_swap(event_layout(rows), self.events_path, EVENT_TABLE_SCHEMA, "event_date")
+        """Replace the event-date partitions present in ``rows`` with exactly ``rows``,
+        and the same days of ``user_days`` with the users of those rows.
+
+        Both writes read the one staged copy.  Should the second fail, running
+        the load again rewrites both from the same content.
+        """
+        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        event_layout(rows).write.partitionBy("event_date").parquet(stage)
+        staged = self.spark.read.schema(EVENT_TABLE_SCHEMA).option("basePath", stage).parquet(stage)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(
+            self.events_path
+        )
+        self._write_user_days(staged)
+        delete_path(self.spark, stage)
+
+    def _write_user_days(self, events: DataFrame, replace_all: bool = False) -> None:
+        """Write the distinct users of each day of ``events`` into ``user_days``.
+
+        Only the days present in ``events`` are replaced, unless ``replace_all``.
+        The distinct step combines map-side, so a user with many events costs
+        one row per day and task before the shuffle.
+        """
+        pairs = events.select("distinct_id", "event_date").distinct().hint("rebalance", "event_date")
+        mode = "static" if replace_all else "dynamic"
+        pairs.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("event_date").parquet(
+            self.user_days_path
+        )
 
     def write_dau(self, rows: DataFrame) -> None:
         """Replace the month partitions present in ``rows`` (every row of each month)."""
@@ -180,6 +221,7 @@ class EventStore:
         event_layout(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
             "event_date"
         ).parquet(self.events_path)
+        self._write_user_days(self.events(), replace_all=True)
         self.init_tables()
         return self
 

@@ -75,6 +75,13 @@ def _metrics(store):
     )
 
 
+def _user_days_match(store):
+    """The store's user_days table holds exactly the distinct (user, day) pairs of its events."""
+    want = sorted((r.distinct_id, r.event_date) for r in store.events().select("distinct_id", "event_date").distinct().collect())
+    got = [(r.distinct_id, r.event_date) for r in store.user_days().collect()]
+    return sorted(got) == want and len(got) == len(set(got))
+
+
 AFTER_R3 = [
     ("dau", "2022-09-22", 1, "11-01"),
     ("dau", "2022-10-31", 4, "11-01"),
@@ -108,6 +115,7 @@ def test_three_loads_one_at_a_time(spark, scratch, sources):
     assert refresh.skipped_dau and refresh.skipped_mau
     assert "u03" in _uuids(store) and "u09" not in _uuids(store)
     assert _metrics(store) == AFTER_R3
+    assert _user_days_match(store)
 
 
 def test_versioned_replay_equals_one_at_a_time(spark, scratch, sources):
@@ -124,6 +132,7 @@ def test_versioned_replay_equals_one_at_a_time(spark, scratch, sources):
     assert _metrics(ver) == _metrics(seq) == AFTER_R3
     assert _uuids(ver) == _uuids(seq)
     assert result.skipped_runs() == [5]
+    assert _user_days_match(ver) and _user_days_match(seq)
     after_r1 = sorted(r.uuid for r in as_of(result.versions(), 1).collect())
     assert after_r1 == ["u02", "u03", "u04", "u05"]
 
@@ -135,6 +144,7 @@ def test_incremental_equals_full_rebuild(spark, scratch, sources):
     dau, mau = full_refresh(store.events(), "2022-11-02T01:00:00Z")
     full = sorted((r.metric, r.period.isoformat(), r.cnt) for r in as_metric_rows(dau, mau).collect())
     assert [m[:3] for m in _metrics(store)] == full
+    assert _user_days_match(store)
 
 
 def test_upsert_rewrites_only_touched_partitions(spark, scratch, sources):
@@ -149,6 +159,15 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch, sources):
     assert {f[0] for f in after - before} == {date(2022, 11, 2)}
 
 
+def test_missing_user_days_is_rebuilt_from_events(spark, scratch, sources):
+    store = _empty_store(spark, scratch, "rebuilt")
+    daily_run(store, sources, R1, f"{scratch}/r1")
+    older = EventStore(spark, f"{scratch}/rebuilt-copy")
+    store.events().drop("event_date").write.parquet(f"{scratch}/plain")
+    older.load_history(spark.read.parquet(f"{scratch}/plain"))
+    assert _user_days_match(older)
+
+
 def test_dedup_survivor_is_fixed(spark):
     from shoal.operators.merge import dedup_events
 

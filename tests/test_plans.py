@@ -58,8 +58,9 @@ def test_split_file_table_is_spread_over_cores(spark, sf_small):
     assert "ReadSchema: struct<path:string>" in executed_plan(files.select("path"))
 
 
-def test_recount_prunes_partitions_and_columns(spark, store):
-    dau, mau = recount_touched(store.events(), RUNTIME)
+@pytest.mark.parametrize("from_user_days", [False, True])
+def test_recount_prunes_partitions_and_columns(spark, store, from_user_days):
+    dau, mau = recount_touched(store.events(), RUNTIME, store.user_days() if from_user_days else None)
     for df in (dau, mau):
         plan = executed_plan(df)
         assert "dynamicpruningexpression" in plan
