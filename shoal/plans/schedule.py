@@ -39,9 +39,13 @@ class ScheduleResult:
 
 
 def start_store(store: EventStore, history: DataFrame, metrics_runtime) -> EventStore:
-    """Event table from ``history``; dau and mau rebuilt from it at ``metrics_runtime``."""
+    """Event table from ``history``; dau and mau rebuilt from it at ``metrics_runtime``.
+
+    The counts come from the store's ``user_days`` table, written with the
+    event table, which holds the same users per day in far fewer rows.
+    """
     store.load_history(history)
-    dau, mau = full_refresh(store.events(), metrics_runtime)
+    dau, mau = full_refresh(store.user_days(), metrics_runtime)
     store.rebuild_metrics(dau, mau)
     return store
 
