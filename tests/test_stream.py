@@ -54,3 +54,37 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert keys.where("count > 1").count() == 0
     assert keys.count() == batch.select("distinct_id", "event_time").distinct().count()
     assert [r.reason for r in spark.read.parquet(f"{store.root}/quarantine").collect()] == ["json"]
+
+
+def test_raw_file_stream_keeps_files_with_old_modification_times(spark, scratch):
+    import os
+    import time
+
+    root = os.path.join(scratch, "raw")
+    now = time.time()
+
+    def put(day, name, recs, age_days):
+        folder = os.path.join(root, day)
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(json.dumps(recs, indent=2))
+        stamp = now - age_days * 86400
+        os.utime(path, (stamp, stamp))
+
+    # Made-up pull files; the second lands after the first batch with a file
+    # time 60 days behind the newest, as a delayed upload of an old pull would.
+    put("2022-10-01", "20221001-000000.json", [{"distinct_id": "11111", "timestamp": "2022-10-01T00:00:00Z"}], 0)
+    store = EventStore(spark, f"{scratch}/tables").init_tables()
+    checkpoint = f"{scratch}/checkpoint"
+    query, first = start_stream(spark, root, store, checkpoint, fmt="files")
+    query.awaitTermination()
+    put("2022-08-01", "20220801-000000.json", [{"distinct_id": "22222", "timestamp": "2022-08-01T00:00:00Z"}], 60)
+    query, second = start_stream(spark, root, store, checkpoint, fmt="files")
+    query.awaitTermination()
+
+    assert len(first.stamps) == 1 and len(second.stamps) == 1
+    users = sorted((r.distinct_id, r.event_date.isoformat()) for r in store.events().collect())
+    assert users == [(1111, "2022-10-01"), (2222, "2022-08-01")]
+    got = sorted((r.metric, r.period.isoformat(), r.cnt) for r in as_metric_rows(store.dau(), store.mau()).collect())
+    assert got == [("dau", "2022-08-01", 1), ("dau", "2022-10-01", 1), ("mau", "2022-08-01", 1), ("mau", "2022-10-01", 1)]
