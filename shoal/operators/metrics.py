@@ -102,7 +102,10 @@ def recount_touched(events: DataFrame, runtime, user_days: DataFrame | None = No
     stamp = F.date_trunc("second", ts_literal(runtime))
     days = touched_days(events, runtime)
     months = days.select(F.trunc("event_date", "month").alias("event_month")).distinct()
-    counted = events if user_days is None else user_days
+    if user_days is None:
+        counted = events
+    else:
+        counted = user_days.join(F.broadcast(months), "event_month", "left_semi").select("distinct_id", "event_date")
     dau = daily_active_users(events_of_days(counted, days)).withColumn("dl_updated_at", stamp)
     mau = monthly_active_users(events_of_months(counted, months)).withColumn("dl_updated_at", stamp)
     return dau, mau

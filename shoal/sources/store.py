@@ -7,10 +7,10 @@ Layout under one root folder:
   by ``dl_updated_at`` so Parquet statistics can skip row groups by load stamp.
 - ``dau/``: ``event_date, cnt, dl_updated_at``, partitioned by ``event_month``.
 - ``mau/``: ``event_month, cnt, dl_updated_at``, unpartitioned (one row a month).
-- ``user_days/``: ``distinct_id`` per ``event_date`` partition, the distinct
-  users who have events that day.  It is derived from the event table and
-  rewritten with it, partition for partition, so recounting a day or a month
-  reads at most one row per user and day instead of every event.
+- ``user_days/``: ``distinct_id, event_date``, partitioned by ``event_month``:
+  each user once per day with events.  It is derived from the event table and
+  rewritten whenever event partitions are, so recounting a day or a month reads
+  at most one row per user and day instead of every event.
 
 Plain Parquet has no MERGE, so a change is written as whole partitions: the new
 content of every touched partition is first written to a staging folder
@@ -32,7 +32,11 @@ from shoal.session import configure
 
 DAU_TABLE_SCHEMA = T.StructType([*DAU_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
 USER_DAYS_SCHEMA = T.StructType(
-    [T.StructField("distinct_id", T.LongType(), True), T.StructField("event_date", T.DateType(), True)]
+    [
+        T.StructField("distinct_id", T.LongType(), True),
+        T.StructField("event_date", T.DateType(), True),
+        T.StructField("event_month", T.DateType(), True),
+    ]
 )
 
 
@@ -148,7 +152,7 @@ class EventStore:
         return self.spark.read.schema(MAU_SCHEMA).parquet(self.mau_path)
 
     def user_days(self) -> DataFrame:
-        """``(distinct_id, event_date)``: each user once per day with events."""
+        """``(distinct_id, event_date, event_month)``: each user once per day with events."""
         return self.spark.read.schema(USER_DAYS_SCHEMA).option("basePath", self.user_days_path).parquet(
             self.user_days_path
         )
@@ -185,17 +189,32 @@ class EventStore:
         delete_path(self.spark, stage)
 
     def _write_user_days(self, events: DataFrame, replace_all: bool = False) -> None:
-        """Write the distinct users of each day of ``events`` into ``user_days``.
-
-        Only the days present in ``events`` are replaced, unless ``replace_all``.
-        The distinct step combines map-side, so a user with many events costs
-        one row per day and task before the shuffle.
+        """Bring ``user_days`` in line with the days present in ``events``.
+
+        Each touched month is rewritten whole: its other days' rows are kept
+        and the days in ``events`` take their distinct users from it.  The new
+        content is staged before it replaces the months, since it is read from
+        the table it replaces.  The distinct step combines map-side, so a user
+        with many events costs one row per day and task before the shuffle.
+        With ``replace_all`` the whole table is rebuilt from ``events``.
         """
-        pairs = events.select("distinct_id", "event_date").distinct().hint("rebalance", "event_date")
-        mode = "static" if replace_all else "dynamic"
-        pairs.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("event_date").parquet(
-            self.user_days_path
+        pairs = events.select("distinct_id", "event_date").distinct()
+        if replace_all:
+            out = pairs.withColumn("event_month", F.trunc("event_date", "month")).hint("rebalance", "event_month")
+            out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_month").parquet(
+                self.user_days_path
+            )
+            return
+        days = pairs.select("event_date").distinct()
+        months = days.select(F.trunc("event_date", "month").alias("event_month")).distinct()
+        kept = (
+            self.user_days()
+            .join(F.broadcast(months), "event_month", "left_semi")
+            .join(F.broadcast(days), "event_date", "left_anti")
+            .select("distinct_id", "event_date")
         )
+        out = kept.unionByName(pairs).withColumn("event_month", F.trunc("event_date", "month"))
+        self._staged_swap(out.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month")
 
     def write_dau(self, rows: DataFrame) -> None:
         """Replace the month partitions present in ``rows`` (every row of each month)."""

@@ -61,10 +61,11 @@ def test_split_file_table_is_spread_over_cores(spark, sf_small):
 @pytest.mark.parametrize("from_user_days", [False, True])
 def test_recount_prunes_partitions_and_columns(spark, store, from_user_days):
     dau, mau = recount_touched(store.events(), RUNTIME, store.user_days() if from_user_days else None)
+    read = "struct<distinct_id:bigint,event_date:date>" if from_user_days else "struct<distinct_id:bigint>"
     for df in (dau, mau):
         plan = executed_plan(df)
         assert "dynamicpruningexpression" in plan
-        assert "ReadSchema: struct<distinct_id:bigint>" in plan
+        assert f"ReadSchema: {read}" in plan
 
 
 def test_upsert_reads_only_touched_partitions(spark, store):
