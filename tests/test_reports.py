@@ -103,3 +103,46 @@ def test_lateness_quantiles_within_one_percent_rank(spark):
             target = q * n
             slack = max(1, math.ceil(0.01 * n))
             assert lo - slack <= target <= hi + slack, (day, q, est, lo, hi, target)
+
+
+def _accepted_with_devices(files):
+    """(row, device digits) for every accepted record, read in plain Python."""
+    out = []
+    for path, body in files:
+        if not path.endswith(".json") or pyref.pull_time(path) is None:
+            continue
+        status, records = pyref.classify(path, body)
+        if status != "ok":
+            continue
+        for pairs in records:
+            row, reason = pyref.record_row(path, pairs)
+            if reason is None:
+                raw = pyref.as_text(pyref.strip_keys(pairs).get("distinct_id")) or ""
+                out.append((row, "".join(ch for ch in raw if ch in "0123456789")))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_id_truncation_collisions_match_python(spark, folder):
+    data_dir = _folder(folder)
+    devices, records = defaultdict(set), Counter()
+    for row, device in _accepted_with_devices(_py_files(spark, data_dir)):
+        devices[row["distinct_id"]].add(device)
+        records[row["distinct_id"]] += 1
+    expected = [(uid, len(d), records[uid]) for uid, d in devices.items() if len(d) >= 2]
+    got = [(r.distinct_id, r.n_devices, r.n_records) for r in file_jobs.id_truncation_collisions(spark, data_dir).collect()]
+    assert_same(got, expected, "collisions")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dau_all_digits_matches_python(spark, folder):
+    data_dir = _folder(folder)
+    four, every = defaultdict(set), defaultdict(set)
+    for row, device in _accepted_with_devices(_py_files(spark, data_dir)):
+        day = row["event_time"].astimezone(timezone.utc).date()
+        four[day].add(row["distinct_id"])
+        every[day].add(int(device))
+    expected = [(day, len(four[day]), len(every[day])) for day in four]
+    got = [(r.event_date, r.cnt_4, r.cnt_all) for r in file_jobs.dau_all_digits(spark, data_dir).collect()]
+    assert_same(got, expected, "dau on all digits")
+    assert all(r[1] <= r[2] for r in got)
