@@ -6,13 +6,17 @@ import os
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal.llm.byte_bpe import round_trip_digests
-from shoal.llm.exact_documents import exact_duplicate_groups
-from shoal.llm.near_documents import near_duplicate_groups
+from shoal.llm.exact_documents import exact_duplicate_groups, without_exact_duplicates
+from shoal.llm.fuzzy_lines import line_groups
+from shoal.llm.near_documents import near_duplicate_groups, without_near_duplicates
 from shoal.llm.near_vectors import near_vector_groups
-from shoal.llm.packing import packing_digests
-from shoal.llm.toxicity import toxicity_report
+from shoal.llm.packing import cut_documents, pack_pieces, packing_digests
+from shoal.llm.passages import repeated_passages, without_repeated_passages
+from shoal.llm.perplexity import quality_report
+from shoal.llm.toxicity import THRESHOLD, held_out, score_toxicity, toxicity_report, train
 from shoal.llm.url_filter import Rule, judge_urls
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -71,3 +75,45 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048 tokens."""
     return packing_digests(read(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal or slightly edited lines, and the one of each that stays."""
+    return line_groups(read(spark, data_dir, "documents"))
+
+
+def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return repeated_passages(read(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity, held against what trusted documents of its language have."""
+    return quality_report(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the toxicity classifier accepts."""
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(docs, train(docs, labels))
+    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+
+
+def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each text."""
+    return without_exact_duplicates(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group that is at least 80% alike in five-word shingles."""
+    return without_near_duplicates(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the long passages that an earlier document has too; ``n_chars`` follows the text."""
+    return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token pieces with their ids and their places in training sequences of 2048 tokens."""
+    return pack_pieces(cut_documents(docs, tokenizer_file(WORD_VOCABULARY)))

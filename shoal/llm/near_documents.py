@@ -209,3 +209,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns."""
+    dropped = near_duplicate_groups(docs, words, threshold).where("NOT kept").select("doc_id", "text_key").distinct()
+    same = docs.doc_id.eqNullSafe(dropped.doc_id) & (F.xxhash64(docs.text) == dropped.text_key)
+    return docs.join(dropped, same, "left_anti")
