@@ -12,7 +12,7 @@ from shoal.plans.ingest import parsed_records
 from shoal.operators.normalize import accepted, stamp_load_time
 from shoal.schemas import EVENT_COLUMNS, STORED_COLUMNS
 from shoal.session import work_dir
-from shoal.sources.store import EventStore
+from shoal.sources.store import EventStore, materialize
 from shoal.sources.tables import read_table
 
 RUNTIME = "2022-09-20T00:00:00Z"
@@ -130,10 +130,11 @@ def partition_rewrite_audit(spark, data_dir, run_id=RUN_ID) -> DataFrame:
     before_path = f"{store.root}/_audit/before"
     store.partition_files().write.parquet(before_path)
     work = f"{store.root}/run-{run_id}"
-    daily_load(store, load_sources(spark, data_dir).rows_for(run), run.runtime, work)
+    rows = materialize(load_sources(spark, data_dir).rows_for(run), f"{work}/input")
+    daily_load(store, rows, run.runtime, work)
     before = spark.read.parquet(before_path)
     after = store.partition_files()
-    source_days = spark.read.parquet(f"{work}/source").select(F.to_date("event_time").alias("event_date")).distinct()
+    source_days = rows.where("reason IS NULL").select(F.to_date("event_time").alias("event_date")).distinct()
 
     def summary(files: DataFrame, name: str) -> DataFrame:
         return files.groupBy("event_date").agg(

@@ -17,6 +17,7 @@ from shoal.schemas import EVENT_COLUMNS
 from shoal.session import work_dir
 from shoal.sources import pulls
 from shoal.sources.csv_exports import export_counts, export_header_drift, read_exports, write_hourly_exports
+from shoal.sources.store import materialize
 from shoal.sources.tables import read_table
 
 DAY = "2022-10-06"
@@ -55,7 +56,7 @@ def json_array_scan(spark, data_dir, start="2022-10-06T00:00:00Z", end="2022-10-
     ``path, pos, n_keys, record`` (the element as JSON text)."""
     chosen = pulls.select_window(_pulls(spark, data_dir), start, end)
     rows = pulls.element_texts(chosen)
-    return rows.select("path", _pos(rows), F.size("rec").alias("n_keys"), "record")
+    return rows.select("path", _pos(rows), F.size(F.array_distinct(F.map_keys("rec"))).alias("n_keys"), "record")
 
 
 def malformed_file_quarantine(spark, data_dir) -> DataFrame:
@@ -302,12 +303,13 @@ def batch_publish(spark, data_dir, day=DAY, times=2) -> DataFrame:
 def day_csv_scan(spark, data_dir, day=CSV_DAY) -> DataFrame:
     """All old CSV exports of one day, typed and matched by header name.
 
-    Rows without a user id or a readable time are written aside with their
-    reason; the accepted rows (16 columns) are returned, repeats kept.
+    Every row is written to the job's folder, with a reason where it is damaged or
+    lacks a user id or a readable time; the accepted rows (16 columns) are
+    returned, repeats kept.
     """
     start, end = _day_window(day)
     rows = csv_source_rows(read_table(spark, data_dir, "hourly_csv"), start, end)
-    rows.where(F.col("reason").isNotNull()).write.parquet(f"{work_dir(spark, 'csv-rejects')}/rejects")
+    rows = materialize(rows, f"{work_dir(spark, 'day-csv')}/rows")
     return rows.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 

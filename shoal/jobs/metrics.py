@@ -114,21 +114,15 @@ def backfill_range(spark, data_dir, start="2022-10-01T00:00:00Z", end="2022-10-0
     return metrics.as_metric_rows(store.dau(), store.mau())
 
 
-_REPLAYS: dict = {}
-
-
 def replayed(spark, data_dir):
-    """The store after every run of the schedule, built once per session and folder.
+    """The store after every run of the schedule.
 
     The schedule is applied as one versioned computation (see
     :mod:`shoal.plans.versioned`), which leaves the same tables as running
     the daily job for each run in order.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _REPLAYS:
-        store = start_store(EventStore(spark, work_dir(spark, "replay")), history(spark, data_dir), START_STAMP)
-        _REPLAYS[key] = replay_versioned(store, load_sources(spark, data_dir), read_table(spark, data_dir, "load_runs"))
-    return _REPLAYS[key]
+    store = start_store(EventStore(spark, work_dir(spark, "replay")), history(spark, data_dir), START_STAMP)
+    return replay_versioned(store, load_sources(spark, data_dir), read_table(spark, data_dir, "load_runs"))
 
 
 def replay_load_schedule(spark, data_dir) -> DataFrame:

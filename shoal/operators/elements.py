@@ -49,4 +49,6 @@ def repair_python_lists(events: DataFrame) -> DataFrame:
     Python literal rather than JSON, with ``elements`` rewritten as JSON."""
     suspects = events.where(F.col("elements").isNotNull() & ~is_strict_json(F.col("elements")))
     fixed = suspects.select("distinct_id", "event_time", python_literal_to_json()(F.col("elements")).alias("elements"))
-    return fixed.where(F.col("elements").isNotNull())
+    # NULLs are dropped by a generator: a filter would be pushed down and run the helper twice.
+    repaired = F.filter(F.array("elements"), lambda text: text.isNotNull())
+    return fixed.select("distinct_id", "event_time", F.explode(repaired).alias("elements"))

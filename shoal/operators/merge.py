@@ -7,6 +7,8 @@ later load's row replaces the stored row whole.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +40,26 @@ def dedup_events(rows: DataFrame) -> DataFrame:
 
 def merge_match(source: DataFrame, target: DataFrame) -> DataFrame:
     """``(distinct_id, event_time, action)``: 'update' when the target holds the
-    key, else 'insert'.  Only the two key columns take part in the match."""
+    key, else 'insert'.  Only the two key columns take part in the match, and only target
+    rows of the source's event dates are read."""
     keys = source.select(*KEY_COLUMNS)
-    found = target.select(*KEY_COLUMNS).distinct().withColumn("_hit", F.lit(True))
+    found = on_days(target, touched_days(source)).select(*KEY_COLUMNS).distinct().withColumn("_hit", F.lit(True))
     return keys.join(found, KEY_COLUMNS, "left").select(
         *KEY_COLUMNS,
         F.when(F.col("_hit"), F.lit(ACTION_UPDATE)).otherwise(F.lit(ACTION_INSERT)).alias("action"),
     )
 
 
-def touched_partitions(source: DataFrame) -> DataFrame:
-    """Distinct event dates of the source: one small row per calendar day."""
-    return source.select(F.to_date("event_time").alias("event_date")).distinct()
+def touched_days(source: DataFrame) -> list[date]:
+    """The event dates of the source: at most one per calendar day, however many rows it has."""
+    days = source.where(F.col("event_time").isNotNull()).select(F.to_date("event_time").alias("day")).distinct()
+    return sorted(row["day"] for row in days.collect())
+
+
+def on_days(events: DataFrame, days: list[date]) -> DataFrame:
+    """The events of these dates.  The dates are literals, so Spark lists only their partitions."""
+    dated = events if "event_date" in events.columns else events.withColumn("event_date", F.to_date("event_time"))
+    return dated.where(F.col("event_date").isin(days) if days else F.lit(False))
 
 
 def merged_partitions(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -57,20 +67,10 @@ def merged_partitions(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Target rows of those partitions whose key is not in the source are kept;
     every source row replaces or adds its key, NULLs included.  Other
-    partitions are not read: the day list is broadcast (one row per calendar
-    day, so its size is bounded by the span of dates, not by the data) and the
-    semi-join prunes the target's partitions at run time.
+    partitions are not read: the source's dates are taken first and name the
+    target's partitions.
     """
     src = source.select(*STORED_COLUMNS).withColumn("event_date", F.to_date("event_time"))
-    days = F.broadcast(touched_partitions(source))
-    tgt = target if "event_date" in target.columns else target.withColumn("event_date", F.to_date("event_time"))
-    in_days = tgt.select(*STORED_COLUMNS, "event_date").join(days, "event_date", "left_semi")
+    in_days = on_days(target, touched_days(source)).select(*STORED_COLUMNS, "event_date")
     kept = in_days.join(src.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
     return kept.unionByName(src)
-
-
-def upsert_frame(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The whole table after the upsert, as one plan (for checks and small tables)."""
-    src = source.select(*STORED_COLUMNS)
-    kept = target.select(*STORED_COLUMNS).join(src.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-    return kept.unionByName(src)

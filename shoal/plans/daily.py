@@ -152,7 +152,8 @@ def daily_load(
     from that copy to ``work/rejects``.  The deduplicated source is written
     once to ``work/source`` so the touched-day list, the anti-join and the
     union all read the same copy.  Only the event-date partitions holding
-    source keys are rewritten.
+    source keys are rewritten.  Both copies are deleted once the load has
+    succeeded; the rejects stay.
     """
     spark = store.spark
     report = LoadReport(run_id=run_id)
@@ -170,6 +171,8 @@ def daily_load(
         report.n_updated = counts.get("update", 0)
         report.n_source = report.n_inserted + report.n_updated
     store.write_events(merged_partitions(source, store.events()))
+    for copy in ("rows", "source"):
+        delete_path(spark, f"{work}/{copy}")
     return report
 
 
@@ -192,15 +195,17 @@ def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> R
     rewritten (every row of each); ``mau`` is small and rewritten whole.
     """
     spark = store.spark
-    fresh_dau, fresh_mau = recount_touched(store.events(), runtime, store.user_days())
-    stage = f"{store.root}/_staging/refresh-{uuid.uuid4().hex}"
-    fresh_dau = materialize(fresh_dau, f"{stage}/dau")
-    fresh_mau = materialize(fresh_mau, f"{stage}/mau")
     report = RefreshReport(
         runtime=utc(runtime),
         skipped_dau=_precedes(runtime, _mark(store.dau())),
         skipped_mau=_precedes(runtime, _mark(store.mau())),
     )
+    if report.skipped_dau and report.skipped_mau and not measure:
+        return report
+    fresh_dau, fresh_mau = recount_touched(store.events(), runtime, store.user_days())
+    stage = f"{store.root}/_staging/refresh-{uuid.uuid4().hex}"
+    fresh_dau = materialize(fresh_dau, f"{stage}/dau")
+    fresh_mau = materialize(fresh_mau, f"{stage}/mau")
     if measure:
         report.n_days = fresh_dau.count()
         report.n_months = fresh_mau.count()

@@ -18,7 +18,7 @@ from shoal.operators.normalize import normalize, record_keys, strip_key_marker
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.csv_exports import write_hourly_exports
 from shoal.sources.store import materialize
-from shoal.sources.pulls import checked_files, exploded, quarantined, records_of, select_window, with_pull_time
+from shoal.sources.pulls import checked_files, exploded, misnamed, quarantined, records_of, select_window, with_pull_time
 
 
 def parsed_records(files: DataFrame, start=None, end=None, id_digits: int | None = DEFAULT_ID_DIGITS) -> DataFrame:
@@ -76,9 +76,7 @@ def hourly_ingest(
     names are not pull times), ``unknown_keys/`` and ``exports/``, one CSV
     export per non-empty pull hour.  Returns the accepted rows (16 columns).
     """
-    in_window = select_window(files, start, end)
-    misnamed = with_pull_time(files).where(F.col("pull_time").isNull())
-    checked = materialize(checked_files(in_window.unionByName(misnamed)), f"{out_dir}/files")
+    checked = materialize(checked_files(select_window(files, start, end)).unionByName(misnamed(files)), f"{out_dir}/files")
     recs = exploded(checked)
     stored = materialize(normalize(recs, id_digits), f"{out_dir}/records")
     quarantine_rows = materialize(quarantined(checked), f"{out_dir}/quarantine")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoal.functions.csvtext import csv_fields, csv_rows
+from shoal.functions.csvtext import csv_fields, csv_rows, is_quoted_row
 from shoal.functions.times import EXPORT_TIME_FORMAT, export_start, parse_instant, ts_literal
 from shoal.schemas import EVENT_COLUMNS, NUMERIC_COLUMNS, RECORD_SCHEMA
 
@@ -60,7 +60,8 @@ def write_hourly_exports(rows: DataFrame, dest: str, replace: bool = False) -> N
     ``dest`` is replaced whole and every other hour is left alone (dynamic
     partition overwrite), so publishing the same hour again never adds copies.
     """
-    frame = _export_frame(rows).sortWithinPartitions(EXPORT_PARTITION)
+    # An hour's rows meet in one task, unless they are too many for one file.
+    frame = _export_frame(rows).hint("rebalance", EXPORT_PARTITION).sortWithinPartitions(EXPORT_PARTITION)
     writer = (
         frame.write.options(**CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +109,8 @@ def parse_export_bodies(exports: DataFrame) -> DataFrame:
 
     Returns ``path``, ``line`` (1-based data row), the 16 event columns as text
     (``""`` is NULL, absent columns NULL, extra columns ignored) and ``reason``
-    'shape' when a row's field count differs from its header's.
+    'shape' when a row is not fully quoted or its field count differs from its
+    header's.
     """
     rows = exports.select("path", csv_rows(F.col("body")).alias("rows"))
     rows = rows.select(
@@ -120,7 +122,7 @@ def parse_export_bodies(exports: DataFrame) -> DataFrame:
     rows = rows.select(
         "path",
         (F.col("line") + 1).alias("line"),
-        F.when(F.size(fields) == F.size("header"), F.map_from_arrays(F.col("header"), fields)).alias("m"),
+        F.when(is_quoted_row(F.col("row")) & (F.size(fields) == F.size("header")), F.map_from_arrays(F.col("header"), fields)).alias("m"),
     )
     cols = [F.nullif(F.try_element_at(F.col("m"), F.lit(c)), F.lit("")).alias(c) for c in EVENT_COLUMNS]
     return rows.select(

@@ -9,11 +9,14 @@ is a per-row expression, so a scan of any size runs without a shuffle.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.jsontext import STRICT_OPTIONS, is_strict_json, object_array
-from shoal.functions.times import base_name, pull_time, ts_literal
+from shoal.functions.times import base_name, pull_time, ts_literal, utc
+from shoal.sources.tables import spread
 
 # Quarantine reasons, in the order they are tested.
 REASON_NAME = "name"
@@ -21,14 +24,22 @@ REASON_JSON = "json"
 REASON_SHAPE = "shape"
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Pull files under ``root/<day folder>/`` as ``(path, body, modified_at)``.
 
+    With a window, only files named for its days are opened, in whatever folder
+    they lie; :func:`select_window` then picks the exact times.
+
     Each file is read whole, since a JSON array may span many lines; the
     ``wholetext`` flag is passed as an argument so it cannot be overridden.
     """
+    names = "*"
+    if start is not None:
+        first, last = utc(start).date(), utc(end).date()
+        names = f"{{{','.join(f'{first + timedelta(days=n):%Y%m%d}' for n in range((last - first).days + 1))}}}*"
     return (
-        spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
+        spark.read.option("pathGlobFilter", names)
+        .text(f"{root.rstrip('/')}/*/*", wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("body"),
@@ -47,15 +58,34 @@ def with_pull_time(files: DataFrame) -> DataFrame:
     return files.withColumn("pull_time", pull_time(F.col("path")))
 
 
-def select_window(files: DataFrame, start, end) -> DataFrame:
+def in_window(files: DataFrame, start, end) -> DataFrame:
     """Files whose name's pull time lies in ``[start, end)``, whatever their folder."""
     named = with_pull_time(files)
     return named.where((F.col("pull_time") >= ts_literal(start)) & (F.col("pull_time") < ts_literal(end)))
 
 
+def select_window(files: DataFrame, start, end) -> DataFrame:
+    """The window's files with their bodies, spread over all cores.
+
+    A first look at the paths alone finds the smallest and largest one in the
+    window.  As a range on ``path`` they let the scan skip the row groups of
+    other days; misplaced files lie within the range, because they take part in it.
+    """
+    lowest, highest = in_window(files.select("path"), start, end).agg(F.min("path"), F.max("path")).first()
+    chosen = files.where(F.col("path").between(lowest, highest) if lowest is not None else F.lit(False))
+    return in_window(spread(chosen), start, end)
+
+
+def misnamed(files: DataFrame) -> DataFrame:
+    """The .json files whose names are not pull times, classified like :func:`checked_files` by path alone."""
+    named = with_pull_time(files.select("path")).where(is_json_name(F.col("path")) & F.col("pull_time").isNull())
+    records = object_array(F.lit(None).cast("string"))
+    return named.select("path", "pull_time", F.lit(REASON_NAME).alias("status"), records.alias("records"))
+
+
 def pull_window_scan(files: DataFrame, start, end) -> DataFrame:
     """``(path, pull_time)`` of the files in the window; bodies are never read."""
-    return select_window(files.select("path"), start, end).select("path", "pull_time")
+    return in_window(files.select("path"), start, end).select("path", "pull_time")
 
 
 def classify(files: DataFrame) -> DataFrame:

@@ -205,14 +205,12 @@ class EventStore:
                 self.user_days_path
             )
             return
-        days = pairs.select("event_date").distinct()
-        months = days.select(F.trunc("event_date", "month").alias("event_month")).distinct()
-        kept = (
-            self.user_days()
-            .join(F.broadcast(months), "event_month", "left_semi")
-            .join(F.broadcast(days), "event_date", "left_anti")
-            .select("distinct_id", "event_date")
-        )
+        # At most one row per calendar day; as literals they name the months to read.
+        days = sorted(row["event_date"] for row in events.select("event_date").distinct().collect())
+        if not days:
+            return
+        months = sorted({day.replace(day=1) for day in days})
+        kept = self.user_days().where(F.col("event_month").isin(months) & ~F.col("event_date").isin(days)).select("distinct_id", "event_date")
         out = kept.unionByName(pairs).withColumn("event_month", F.trunc("event_date", "month"))
         self._staged_swap(out.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month")
 

@@ -6,30 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.session import configure
 
-# Tables holding one whole file per row: each row costs a JSON or CSV parse.
-FILE_TABLES = {"pull_files", "hourly_csv"}
-
 # Tasks per core wanted for a parse of file bodies: files differ in size, so a
 # few tasks per core even out the slow ones.
 TASKS_PER_CORE = 4
 
 
 def spread(df: DataFrame, tasks_per_core: int = TASKS_PER_CORE) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+    """Spread the files of one window over all cores before their bodies are parsed.
 
-    A small table can be a single Parquet row group, which Spark reads as one
-    task; parsing its file bodies would then run on one core.  A large table
-    already has many splits and is returned as it is, so the round-robin
-    shuffle only ever moves data that is small.
+    A window's files often lie in one row group, which Spark reads as one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * tasks_per_core)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * tasks_per_core)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder, e.g. ``pull_files`` or ``event_history``."""
     configure(spark)
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in FILE_TABLES else df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
 from shoal.plans.schedule import start_store
 from shoal.schemas import EVENT_COLUMNS
-from shoal.sources.pulls import element_texts, quarantine, records_of
-from shoal.sources.store import EventStore
+from shoal.sources.pulls import element_texts, quarantine, records_of, select_window
+from shoal.sources.store import EventStore, materialize
 from shoal.sources.tables import read_table
 
 RUNTIME = "2022-09-28T00:00:00Z"
@@ -52,9 +53,12 @@ def test_no_filter_parses_a_body(spark, pulls, build):
     assert not [line for line in filter_lines(plan) if "from_json" in line]
 
 
-def test_split_file_table_is_spread_over_cores(spark, sf_small):
+def test_window_is_spread_over_cores_and_read_by_path_range(spark, sf_small):
     files = read_table(spark, sf_small, "pull_files")
-    assert files.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    chosen = select_window(files, "2022-10-06T00:00:00Z", "2022-10-07T00:00:00Z")
+    assert chosen.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    plan = executed_plan(chosen.select("path", "body"))
+    assert "GreaterThanOrEqual(path,raw_data/2022-10-0" in plan
     assert "ReadSchema: struct<path:string>" in executed_plan(files.select("path"))
 
 
@@ -68,11 +72,13 @@ def test_recount_prunes_partitions_and_columns(spark, store, from_user_days):
         assert f"ReadSchema: {read}" in plan
 
 
-def test_upsert_reads_only_touched_partitions(spark, store):
+def test_upsert_reads_only_touched_partitions(spark, store, tmp_path):
     one = store.events().where(F.col("event_date") == F.to_date(F.lit("2022-09-01"))).limit(5)
     source = dedup_events(stamp_load_time(one.select(*EVENT_COLUMNS), "2022-10-02T00:00:00Z"))
-    plan = executed_plan(merged_partitions(source, store.events()))
-    assert "dynamicpruningexpression" in plan
+    # A load reads its source back from a plain copy, so no filter on it can prune the table.
+    source = materialize(source, str(tmp_path / "source"))
+    merged = merged_partitions(source, store.events())
+    assert re.search(r"PartitionFilters: \[.*event_date#\d+ = 2022-09-01", executed_plan(merged))
 
 
 def test_main_path_runs_no_python(spark, store, pulls):
