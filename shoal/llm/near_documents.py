@@ -37,6 +37,8 @@ LANE_BITS = 15  # 5 bits of zeros, 9 of mantissa and a spare bit for counting di
 # An estimate from 112 registers lies this far below the truth in about 1 of 10,000 cases.
 ESTIMATE_SLACK = 0.15
 
+BLOCK_ROWS = 500  # documents around a central one that one task compares at a time
+
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -108,6 +110,22 @@ def estimated_similarity(bands: Column, other: Column, size: Column, other_size:
     return (1 - differing / F.lit(float(REGISTERS)) - chance) / (1 - chance)
 
 
+def _lanes(bands: pa.ChunkedArray) -> np.ndarray:
+    """The registers of each signature, one per column."""
+    packed = bands.combine_chunks().flatten().to_numpy().reshape(-1, BANDS, 1)
+    return (packed >> np.arange(PER_BAND) * LANE_BITS & (1 << LANE_BITS) - 1).astype(np.uint16).reshape(-1, REGISTERS)
+
+
+def _alike(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:
+    """Whether two sets, as sorted arrays, reach the threshold."""
+    if min(len(left), len(right)) < threshold * max(len(left), len(right)):
+        return False
+    both = np.concatenate([left, right])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return threshold.denominator * common >= threshold.numerator * (len(both) - common)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets reach the threshold; ``texts`` has set_key and text."""
     both = pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("left")), "a").join(
@@ -116,19 +134,65 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [
-                [values[start:stop] for part in word_slices(batch.column(side)) for values, bounds in [distinct_per_text(*shingles(part, words))] for start, stop in zip(bounds, bounds[1:])]
-                for side in ("left", "right")
-            ]
-            linked = []
-            for left, right in zip(*sets, strict=True):
-                common = len(left) + len(right) - len(np.union1d(left, right))
-                linked.append(threshold.denominator * common >= threshold.numerator * (len(left) + len(right) - common))
+            sets = [_sets(pa.chunked_array([batch.column(side)]), words) for side in ("left", "right")]
+            linked = [_alike(left, right, threshold) for left, right in zip(*sets, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return both.select("a", "b", "left", "right").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _sets(texts: pa.ChunkedArray, words: int) -> list[np.ndarray]:
+    found = []
+    for part in word_slices(texts.combine_chunks()):
+        values, bounds = distinct_per_text(*shingles(part, words))
+        found += [values[start:stop] for start, stop in zip(bounds, bounds[1:])]
+    return found
+
+
+def _settle(around: DataFrame, groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Links (a, b) between documents that share a central document but are not yet connected.
+
+    Documents outside the central one's group are held against all others around it, in blocks, so that
+    a large family is spread over many tasks.  Only links are returned, never the pairs compared.
+    """
+    rows = around.select("pivot", "set_key", "bands").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    main = groups.select(F.col("node").alias("pivot"), F.col("root").alias("main_root"))
+    rows = rows.withColumn("root", F.coalesce("root", "set_key")).join(main, "pivot", "left").withColumn("outside", F.col("root") != F.coalesce("main_root", "pivot"))
+    size = rows.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_outside")).where("n_outside > 0")
+    blocks = size.select("pivot", *(F.ceil(F.col(n) / BLOCK_ROWS).cast("int").alias(name) for n, name in (("n", "blocks"), ("n_outside", "outside_blocks"))))
+    full = rows.join(blocks, "pivot").join(texts, "set_key")
+
+    def dealt(own: str, other: str) -> tuple[Column, Column]:
+        return F.pmod("set_key", own).cast("int").alias(own[:-1]), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])
+
+    columns = ["pivot", "set_key", "root", "bands", "text"]
+    members = full.select(*columns, *dealt("blocks", "outside_blocks"))
+    # Aliases keep the two sides apart, as both come from one table.
+    outside = full.where("outside").select(*(F.col(name).alias(name) for name in columns), *dealt("outside_blocks", "blocks"))
+    least = (float(threshold) - ESTIMATE_SLACK) * REGISTERS
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            keys, others = (side.column("set_key").to_pylist() for side in (left, right))
+            roots, other_roots = (side.column("root").to_numpy() for side in (left, right))
+            lanes, other_lanes = (_lanes(side.column("bands")) for side in (left, right))
+            sets, other_sets = (_sets(side.column("text"), words) for side in (left, right))
+            for at, own in enumerate(other_sets):
+                near = np.flatnonzero((roots != other_roots[at]) & ((lanes == other_lanes[at]).sum(1) >= least))
+                joined = set()
+                for k in near.tolist():
+                    # One link to a group is enough.
+                    if roots[k] not in joined and _alike(own, sets[k], threshold):
+                        joined.add(roots[k])
+                        links.append((others[at], keys[k]))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    cell = ["pivot", "block", "outside_block"]
+    return members.groupBy(*cell).cogroup(outside.groupBy(*cell)).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id and kept for every document, one row per input row.
 
@@ -167,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
         return estimated_similarity(F.col(f"{a}_sign.bands"), F.col(f"{b}_sign.bands"), F.col(f"{a}_sign.n_shingles"), F.col(f"{b}_sign.n_shingles"))
 
     around = staging.keep(
-        around.join(side("set_key"), "set_key").join(side("pivot"), "pivot").withColumn("likeness", likeness("set_key", "pivot")).select("set_key", "pivot", "met", "likeness", "set_key_sign"),
+        around.join(side("set_key"), "set_key").join(side("pivot"), "pivot").withColumn("likeness", likeness("set_key", "pivot")).select("set_key", "pivot", "met", "likeness", "set_key_sign.bands"),
         "around",
     )
     first = (
@@ -185,18 +249,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
     links = staging.keep(confirm(first, texts, words, threshold), "first-links")
     groups = connected_components(links, staging, "first-groups")
 
-    grouped = around.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "pivot", "set_key", "set_key_sign", F.coalesce("root", "set_key").alias("root")
-    )
-    open_pivots = grouped.groupBy("pivot").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("pivot")
-    unsettled = staging.keep(grouped.join(open_pivots, "pivot"), "unsettled")
-    left = unsettled.select("pivot", F.col("set_key").alias("a"), F.col("root").alias("a_root"), F.col("set_key_sign").alias("a_sign"))
-    right = unsettled.select("pivot", F.col("set_key").alias("b"), F.col("root").alias("b_root"), F.col("set_key_sign").alias("b_sign"))
-    apart = left.join(
-        right,
-        (left.pivot == right.pivot) & (F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & (likeness("a", "b") >= near_minimum),
-    )
-    more = confirm(apart.select("a", "b").distinct(), texts, words, threshold)
+    more = staging.keep(_settle(around, groups, texts, words, threshold), "more-links")
     components = connected_components(links.union(more), staging, "groups")
 
     rooted = sets.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "lowest_id", F.coalesce("root", "set_key").alias("root"))
