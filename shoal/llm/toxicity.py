@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 
 from shoal.llm.wordhash import Words, distinct_per_text, mix, word_slices
 
-FIT_ROWS = 12_000  # labelled documents that the classifier is fitted on, at most
+FIT_ROWS = 8_000  # labelled documents that the classifier is fitted on, at most
 FEATURES = 768
 LEAST_EVIDENCE = 12.0  # likelihood ratio that a feature needs to be used
 BEGINNINGS = (4, 6)
 RIDGE = 1.0
 SWAP_PENALTY = 10.0
-NEWTON_TURNS = 12
+NEWTON_TURNS = 20
 THRESHOLD = 0.3
 
 # Terms for groups of people; the terms of one line can stand for each other in a sentence.
@@ -83,6 +83,10 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> Classifier:
     flat = Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
     if toxic.sum() in (0, len(toxic)):
         return flat
+    # Only what several toxic documents have can speak for toxicity; the rest is left out early to save memory.
+    marks, often = np.unique(np.concatenate([own for own, bad in zip(features, toxic, strict=True) if bad]), return_counts=True)
+    marks = marks[often > 1]
+    features = [own[np.isin(own, marks, assume_unique=True)] for own in features]
     row = np.repeat(np.arange(len(features)), [len(own) for own in features])
     keys, at, seen = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
     evidence = _evidence(seen, np.bincount(at, weights=toxic[row], minlength=len(keys)), int(toxic.sum()), len(toxic))
@@ -112,11 +116,21 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> Classifier:
         penalty += SWAP_PENALTY * np.stack(changes).T @ np.stack(changes)
     weights = np.zeros(x.shape[1])
     weights[-1] = flat.bias
+
+    def loss(w: np.ndarray) -> float:
+        logit = x @ w
+        return float(np.logaddexp(0, logit).sum() - toxic @ logit + w @ penalty @ w / 2)
+
     for _ in range(NEWTON_TURNS):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (chance - toxic) + penalty @ weights
         bend = (x * (chance * (1 - chance))[:, None]).T @ x + penalty
-        weights -= np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        # A full step can overshoot where the labels are easy to tell apart.
+        before = loss(weights)
+        while loss(weights - step) > before and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights -= step
     return Classifier(keys, weights[:-1], float(weights[-1]))
 
 
