@@ -26,7 +26,7 @@ from shoal.llm.wordhash import Words, mix, shingles, word_slices
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
-PERMUTATIONS = 3
+PERMUTATIONS = 2
 SIMILARITY = 0.8
 
 _SALTS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64))
@@ -67,25 +67,26 @@ def _separated(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_table(docs: DataFrame, passage_words: int) -> DataFrame:
-    """(value, doc_id, text_key, before, after) for every compact window of every text."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    """(value, doc_id, word, before, after) for every compact window of every text; ``word`` is where it is smallest."""
+    rows = docs.select("doc_id", "text")
     least = passage_words - SHINGLE_WORDS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column("text")):
                 values, text = _separated(words)
+                word = np.arange(len(text)) - np.searchsorted(text, text)
                 for salt in _SALTS:
                     shuffled = np.where(values > 0, np.maximum(mix(values ^ salt), np.uint64(1)), np.uint64(0))
                     at, before, after = compact_windows(shuffled, least)
                     row = pa.array(text[at] + words.first_row)
+                    counts = [pa.array(column.astype(np.int32)) for column in (word[at], before, after)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shuffled[at].view(np.int64)), batch.column("doc_id").take(row), batch.column("text_key").take(row), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32))],
-                        names=["value", "doc_id", "text_key", "before", "after"],
+                        [pa.array(shuffled[at].view(np.int64)), batch.column("doc_id").take(row), *counts], names=["value", "doc_id", "word", "before", "after"]
                     )
 
-    first, *rest = T.StructType.fromDDL("value long, text_key long, before int, after int").fields
-    return rows.mapInArrow(run, T.StructType([first, rows.schema["doc_id"], *rest]))
+    value, *rest = T.StructType.fromDDL("value long, word int, before int, after int").fields
+    return rows.mapInArrow(run, T.StructType([value, rows.schema["doc_id"], *rest]))
 
 
 def shared_spans(known: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -143,24 +144,36 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     least = passage_words - SHINGLE_WORDS + 1
     windows = staging.keep(window_table(docs, passage_words), "windows")
-    firsts = (
-        windows.groupBy("value")
-        .agg(F.min(F.struct("doc_id", "text_key", "before", "after")).alias("source"), F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-        .where("low <> high")
-        .select("value", "source")
-    )
+    firsts = windows.groupBy("value").agg(F.min(F.struct("doc_id", "before", "after")).alias("source"), F.max("doc_id").alias("last")).where("source.doc_id < last")
     around = F.least("before", "source.before") + F.least("after", "source.after") + 1
-    matched = windows.join(firsts, "value").where((F.col("text_key") != F.col("source.text_key")) & (around >= least))
+    matched = windows.join(firsts.select("value", "source"), "value").where((F.col("doc_id") > F.col("source.doc_id")) & (around >= least))
+
+    # Copies of a text are compared once, as the first of them.
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     groups = staging.keep(texts.groupBy("text_key").agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("n")), "groups")
-    # A text with copies is compared with itself, which marks all of it in every copy but the first.
-    copied = groups.where("n > 1").select("text_key", F.col("text_key").alias("source_key"))
-    pairs = staging.keep(matched.select("text_key", F.col("source.text_key").alias("source_key")).union(copied).distinct(), "pairs")
-    wanted = pairs.select("text_key").union(pairs.select("source_key")).distinct().join(groups, "text_key")
+    own, source = (groups.select(F.col("lowest_id").alias(name), F.col("text_key").alias(key)) for name, key in (("doc_id", "text_key"), ("source_id", "source_key")))
+    matched = matched.select("doc_id", F.col("source.doc_id").alias("source_id"), "word").join(own, "doc_id").join(source, "source_id")
+    matched = staging.keep(matched.select("text_key", "source_key", "word").where("text_key <> source_key"), "matched")
+    wanted = matched.select("text_key").union(matched.select("source_key")).union(groups.where("n > 1").select("text_key")).distinct().join(groups, "text_key")
     bodies = docs.withColumn("text_key", F.xxhash64("text")).join(wanted.select("text_key", F.col("lowest_id").alias("doc_id")), ["text_key", "doc_id"])
     bodies = staging.keep(bodies.select("text_key", "text").where("text IS NOT NULL"), "bodies")
-    both = pairs.join(bodies, "text_key").join(bodies.select(F.col("text_key").alias("source_key"), F.col("text").alias("source_text")), "source_key")
-    spans = staging.keep(_compare(both.select("text_key", "source_key", "text", "source_text"), passage_words), "spans")
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(bodies, "text_key").join(bodies.select(F.col("text_key").alias("source_key"), F.col("text").alias("source_text")), "source_key")
+        return both.select("text_key", "source_key", "text", "source_text")
+
+    # First comes the source with the most windows in common.  Others follow for windows it leaves open.
+    best = matched.groupBy("text_key", "source_key").agg(F.count("*").alias("n")).groupBy("text_key").agg(F.max(F.struct("n", "source_key")).alias("best"))
+    spans = staging.keep(_compare(with_texts(best.select("text_key", "best.source_key")), passage_words), "first-spans")
+    covered = spans.select("text_key", "first_word", (F.col("first_word") + F.col("n_words")).alias("end_word"))
+    still_open = matched.join(covered, (matched.text_key == covered.text_key) & F.col("word").between(F.col("first_word"), F.col("end_word") - 1), "left_anti")
+    tried = best.select("text_key", "best.source_key")
+    rest = still_open.select("text_key", "source_key").distinct().join(tried, ["text_key", "source_key"], "left_anti")
+    # A text with copies is compared with itself, which marks all of it in every copy but the first.
+    copied = bodies.join(groups.where("n > 1").select("text_key"), "text_key").select(
+        "text_key", F.col("text_key").alias("source_key"), "text", F.col("text").alias("source_text")
+    )
+    spans = spans.union(staging.keep(_compare(with_texts(rest).union(copied), passage_words), "more-spans"))
     named = spans.join(groups.select(F.col("text_key").alias("source_key"), F.col("lowest_id").alias("source_id")), "source_key")
     return texts.join(named, "text_key").where("source_id < doc_id").select(
         "doc_id", "text_key", "source_id", "first_word", "n_words", "first_byte", "end_byte"
