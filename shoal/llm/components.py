@@ -24,6 +24,12 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lowest.select("high", F.col("lowest").alias("low")).union(moved).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on its root directly: none has two links upwards, or links both ways."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("hangs")).union(links.select("low", F.lit(0)))
+    return ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("n")).where("hangs = 1 AND n > 1").count() == 0
+
+
 def connected_components(links: DataFrame, staging: Staging, name: str) -> DataFrame:
     """(node, root) for every linked node, the root being the smallest node it can reach.
 
@@ -35,12 +41,9 @@ def connected_components(links: DataFrame, staging: Staging, name: str) -> DataF
     current = staging.keep(
         links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), f"{name}-0"
     )
-    before = None
     for turn in range(1, 100):
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _settled(current):
             return current.select(F.col("high").alias("node"), F.col("low").alias("root")).union(current.select("low", "low").distinct())
-        before = state
         current = staging.keep(_small_star(_large_star(current)), f"{name}-{turn}")
     raise RuntimeError("components did not settle")
 

@@ -250,7 +250,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
     groups = connected_components(links, staging, "first-groups")
 
     more = staging.keep(_settle(around, groups, texts, words, threshold), "more-links")
-    components = connected_components(links.union(more), staging, "groups")
+    # The groups found so far stand in for their links, which leaves little to connect.
+    components = connected_components(groups.union(more), staging, "groups")
 
     rooted = sets.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "lowest_id", F.coalesce("root", "set_key").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("lowest_id").alias("component_id"))
