@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["pull_files", "hourly_csv", "event_history", "load_runs"]
+TABLES = ["pull_files", "hourly_csv", "event_history", "event_archive", "load_runs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoal.jobs import events, files, metrics, reports
+from shoal.jobs import activity, events, files, metrics, reports
 from tests.frames import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -29,6 +29,9 @@ CASES = [
     ("new_users_daily", reports.new_users_daily, reports.NEW_USERS_DAILY_SQL),
     ("weekly_active_users", reports.weekly_active_users, reports.WEEKLY_ACTIVE_USERS_SQL),
     ("cohort_retention", reports.cohort_retention, reports.COHORT_RETENTION_SQL),
+    ("activity_sessions", activity.activity_sessions, activity.ACTIVITY_SESSIONS_SQL),
+    ("rolling_active_users", activity.rolling_active_users, activity.ROLLING_ACTIVE_USERS_SQL),
+    ("user_growth_accounting", activity.user_growth_accounting, activity.USER_GROWTH_ACCOUNTING_SQL),
     ("metric_invariant_check", reports.metric_invariant_check, reports.METRIC_INVARIANT_CHECK_SQL),
     ("check_not_null", reports.check_not_null, reports.CHECK_NOT_NULL_STATUS_SQL),
     ("check_expression", reports.check_expression, reports.CHECK_EXPRESSION_STATUS_SQL),
