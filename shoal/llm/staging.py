@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.session import work_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Staging:
     """Keeps one run's intermediate tables.
@@ -19,7 +21,16 @@ class Staging:
         self.root = work_dir(spark, name)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` under ``name`` and return the written table."""
+        """Write ``df`` under ``name`` and return the written table.
+
+        Nothing reads the write's shuffle files afterwards, so Spark is asked to delete them at once
+        instead of when the session ends.
+        """
         path = f"{self.root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        before = self.spark.conf.get(DROP_SHUFFLES, "false")
+        self.spark.conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self.spark.conf.set(DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
