@@ -10,6 +10,7 @@ from shoal.operators import metrics
 from shoal.plans.daily import daily_load as run_daily_load
 from shoal.plans.daily import daily_metric_refresh as run_metric_refresh
 from shoal.plans.daily import daily_run as run_daily_run
+from shoal.plans.erase import erase_users as run_erase_users
 from shoal.plans.schedule import IMPACT_SCHEMA, backfill, start_store
 from shoal.plans.versioned import replay_versioned
 from shoal.schemas import STORED_COLUMNS
@@ -107,6 +108,13 @@ def daily_run(spark, data_dir, run_id=RUN_ID) -> DataFrame:
     return metrics.as_metric_rows(store.dau(), store.mau())
 
 
+def erase_users(spark, data_dir, user_ids=(7301, 9110), runtime="2022-09-29T00:00:00Z") -> DataFrame:
+    """dau and mau after deleting every event of the given users."""
+    store = start_store(EventStore(spark, work_dir(spark, "erase-users")), history(spark, data_dir), START_STAMP)
+    run_erase_users(store, user_ids, runtime)
+    return metrics.as_metric_rows(store.dau(), store.mau())
+
+
 def backfill_range(spark, data_dir, start="2022-10-01T00:00:00Z", end="2022-10-08T00:00:00Z") -> DataFrame:
     """dau and mau after backfilling ``[start, end)`` of pull time day by day."""
     store = start_store(EventStore(spark, work_dir(spark, "backfill")), history(spark, data_dir), START_STAMP)
@@ -207,3 +215,13 @@ cand AS (
 SELECT cand.* FROM cand
 WHERE cand.dl_updated_at >= coalesce((SELECT max(mark) FROM target), TIMESTAMPTZ '0001-01-01 00:00:00+00')
 """
+
+ERASE_USERS_SQL = """
+WITH e AS (SELECT distinct_id, distinct_id IN (7301, 9110) AS gone, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM event_history),
+p AS (SELECT 'dau' AS metric, day AS period, distinct_id, gone FROM e
+      UNION ALL SELECT 'mau', CAST(date_trunc('month', day) AS DATE), distinct_id, gone FROM e)
+SELECT metric, period, count(DISTINCT distinct_id) FILTER (WHERE NOT gone) AS cnt,
+       CASE WHEN bool_or(gone) THEN TIMESTAMPTZ '2022-09-29 00:00:00+00' ELSE TIMESTAMPTZ '2022-09-28 00:00:00+00' END AS dl_updated_at
+FROM p GROUP BY metric, period HAVING NOT bool_and(gone)
+"""

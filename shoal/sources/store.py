@@ -214,6 +214,31 @@ class EventStore:
         out = kept.unionByName(pairs).withColumn("event_month", F.trunc("event_date", "month"))
         self._staged_swap(out.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month")
 
+    def _replace_partitions(self, rows: DataFrame, path: str, schema: T.StructType, partition: str, values: list) -> None:
+        """Replace exactly the partitions ``values`` with ``rows``; those without rows are left empty.
+
+        A dynamic overwrite skips a partition that has no new rows, so such a one is overwritten by itself.
+        """
+        filled = {row[partition] for row in rows.select(partition).distinct().collect()}
+        empty = self.spark.createDataFrame([], T.StructType([field for field in schema.fields if field.name != partition]))
+        self._staged_swap(rows, path, schema, partition)
+        for value in values:
+            if value not in filled:
+                empty.write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+
+    def replace_event_days(self, rows: DataFrame, days: list) -> None:
+        """Replace the event partitions of ``days`` with ``rows``; ``user_days`` stays as it is."""
+        self._replace_partitions(event_layout(rows), self.events_path, EVENT_TABLE_SCHEMA, "event_date", days)
+
+    def replace_user_months(self, rows: DataFrame, months: list) -> None:
+        """Replace the ``user_days`` partitions of ``months`` with ``rows``."""
+        self._replace_partitions(rows.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month", months)
+
+    def replace_dau_months(self, rows: DataFrame, months: list) -> None:
+        """Replace the daily counts of ``months`` with ``rows``."""
+        out = rows.withColumn("event_month", F.trunc("event_date", "month")).repartition("event_month")
+        self._replace_partitions(out, self.dau_path, DAU_TABLE_SCHEMA, "event_month", months)
+
     def write_dau(self, rows: DataFrame) -> None:
         """Replace the month partitions present in ``rows`` (every row of each month)."""
         out = rows.select("event_date", "cnt", "dl_updated_at").withColumn(
