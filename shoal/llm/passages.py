@@ -7,8 +7,11 @@ passage of the wanted length share the smallest hash of it, so windows are joine
 several permutations, wherever both reach far enough around it.  The texts behind such a match are
 then compared directly.
 
-Each text is held only against the first text, by doc_id, that has the same window, so a passage found
-in thousands of documents costs one comparison per document.
+A window's smallest hash may be a common phrase that earlier texts have in other surroundings.  So
+windows whose value recurs also get keys for what stands around it: one for each whole passage in the
+window, which only texts with that very passage share, and some for single neighbours of the value, which
+survive edits elsewhere.  Under each key, a text is held only against the first text, by doc_id, that has
+it, so a passage found in thousands of documents costs a few comparisons per document.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoal.llm.staging import Staging
-from shoal.llm.wordhash import Words, mix, shingles, word_slices
+from shoal.llm.wordhash import Words, mix, run_hashes, shingles, word_slices
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
@@ -67,7 +70,10 @@ def _separated(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_table(docs: DataFrame, passage_words: int) -> DataFrame:
-    """(value, doc_id, word, before, after) for every compact window of every text; ``word`` is where it is smallest."""
+    """(value, doc_id, word, before, after, turn) for every compact window of every text.
+
+    ``word`` is where it is smallest, and ``turn`` numbers the permutation.
+    """
     rows = docs.select("doc_id", "text")
     least = passage_words - SHINGLE_WORDS + 1
 
@@ -76,19 +82,60 @@ def window_table(docs: DataFrame, passage_words: int) -> DataFrame:
             for words in word_slices(batch.column("text")):
                 values, text = _separated(words)
                 word = np.arange(len(text)) - np.searchsorted(text, text)
-                for salt in _SALTS:
+                for turn, salt in enumerate(_SALTS):
                     shuffled = np.where(values > 0, np.maximum(mix(values ^ salt), np.uint64(1)), np.uint64(0))
                     at, before, after = compact_windows(shuffled, least)
                     row = pa.array(text[at] + words.first_row)
-                    counts = [pa.array(column.astype(np.int32)) for column in (word[at], before, after)]
+                    counts = [pa.array(column.astype(np.int32)) for column in (word[at], before, after, np.full(len(at), turn))]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shuffled[at].view(np.int64)), batch.column("doc_id").take(row), *counts], names=["value", "doc_id", "word", "before", "after"]
+                        [pa.array(shuffled[at].view(np.int64)), batch.column("doc_id").take(row), *counts], names=["value", "doc_id", "word", "before", "after", "turn"]
                     )
 
-    value, *rest = T.StructType.fromDDL("value long, word int, before int, after int").fields
+    value, *rest = T.StructType.fromDDL("value long, word int, before int, after int, turn int").fields
     return rows.mapInArrow(run, T.StructType([value, rows.schema["doc_id"], *rest]))
 
 
+def _keys_around(values: np.ndarray, windows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys for what surrounds the smallest value of each window: key, word, and the first and last shingle it stands for.
+
+    ``windows`` has a row of word, before, after and turn for each.  All permutations' windows hold the same
+    passages, so only those of the first get keys for whole passages.
+    """
+    word, before, after, turn = windows[(windows[:, 0] - windows[:, 1] >= 0) & (windows[:, 0] + windows[:, 2] < len(values))].T
+    whole = turn == 0
+    n = (before + after + 2 - least)[whole]
+    first = np.repeat((word - before)[whole] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    found = [(run_hashes(values, least)[first], np.repeat(word[whole], n), first, first + least - 1)] if len(first) else []
+    # One side of a window reaches over half a passage, so at least one of these lies in it.
+    for distance in {max(1, least // 6), max(1, least // 3), max(1, least // 2)}:
+        for reach, step in ((before, -distance), (after, distance)):
+            at = word[reach >= distance]
+            key = mix(values[at] * np.uint64(3) + mix(values[at + step] + np.uint64(least + step)))
+            found.append((key, at, np.minimum(at, at + step), np.maximum(at, at + step)))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def surroundings(texts: DataFrame, passage_words: int) -> DataFrame:
+    """(key, doc_id, word, first, last) for the listed ``windows`` of each text, as in ``_keys_around``."""
+    least = passage_words - SHINGLE_WORDS + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = batch.column("windows")
+            for row in range(len(batch)):
+                (words,) = word_slices(batch.column("text").slice(row, 1))
+                listed = np.stack([column.to_numpy() for column in windows[row].values.flatten()], axis=1).astype(np.int64)
+                values = np.maximum(shingles(words, SHINGLE_WORDS)[0], np.uint64(1))
+                key, *places = _keys_around(values, listed, least)
+                doc_id = batch.column("doc_id").take(pa.array(np.full(len(key), row)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), doc_id, *(pa.array(column.astype(np.int32)) for column in places)], names=["key", "doc_id", "word", "first", "last"]
+                )
+
+    key, *rest = T.StructType.fromDDL("key long, word int, first int, last int").fields
+    return texts.select("doc_id", "text", "windows").mapInArrow(run, T.StructType([key, texts.schema["doc_id"], *rest]))
+
+
 def shared_spans(known: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Maximal runs of at least ``least`` shingles of which enough are known, from a mask of known ones.
 
@@ -146,14 +193,25 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     windows = staging.keep(window_table(docs, passage_words), "windows")
     firsts = windows.groupBy("value").agg(F.min(F.struct("doc_id", "before", "after")).alias("source"), F.max("doc_id").alias("last")).where("source.doc_id < last")
     around = F.least("before", "source.before") + F.least("after", "source.after") + 1
-    matched = windows.join(firsts.select("value", "source"), "value").where((F.col("doc_id") > F.col("source.doc_id")) & (around >= least))
+    firsts = staging.keep(firsts.select("value", "source"), "firsts")
+    recurring = windows.join(firsts, "value")
+    by_value = recurring.where((F.col("doc_id") > F.col("source.doc_id")) & (around >= least))
+    by_value = by_value.select("doc_id", F.col("source.doc_id").alias("source_id"), "word", F.col("word").alias("first"), F.col("word").alias("last"))
 
     # Copies of a text are compared once, as the first of them.
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     groups = staging.keep(texts.groupBy("text_key").agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("n")), "groups")
     own, source = (groups.select(F.col("lowest_id").alias(name), F.col("text_key").alias(key)) for name, key in (("doc_id", "text_key"), ("source_id", "source_key")))
-    matched = matched.select("doc_id", F.col("source.doc_id").alias("source_id"), "word").join(own, "doc_id").join(source, "source_id")
-    matched = staging.keep(matched.select("text_key", "source_key", "word").where("text_key <> source_key"), "matched")
+
+    listed = recurring.groupBy("doc_id").agg(F.collect_list(F.struct("word", "before", "after", "turn")).alias("windows")).join(own, "doc_id")
+    keys = staging.keep(surroundings(docs.withColumn("text_key", F.xxhash64("text")).join(listed, ["doc_id", "text_key"]), passage_words), "keys")
+    holders = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id").drop("last_id")
+    # Written first, so that the join may split the rows of a key that many texts have.
+    holders = staging.keep(holders, "holders")
+    by_key = keys.join(holders, "key").where("doc_id > source_id").groupBy("doc_id", "source_id", "word").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    matched = by_value.union(by_key).join(own, "doc_id").join(source, "source_id")
+    matched = staging.keep(matched.select("text_key", "source_key", "first", "last").where("text_key <> source_key"), "matched")
     wanted = matched.select("text_key").union(matched.select("source_key")).union(groups.where("n > 1").select("text_key")).distinct().join(groups, "text_key")
     bodies = docs.withColumn("text_key", F.xxhash64("text")).join(wanted.select("text_key", F.col("lowest_id").alias("doc_id")), ["text_key", "doc_id"])
     bodies = staging.keep(bodies.select("text_key", "text").where("text IS NOT NULL"), "bodies")
@@ -162,11 +220,12 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         both = pairs.join(bodies, "text_key").join(bodies.select(F.col("text_key").alias("source_key"), F.col("text").alias("source_text")), "source_key")
         return both.select("text_key", "source_key", "text", "source_text")
 
-    # First comes the source with the most windows in common.  Others follow for windows it leaves open.
+    # First comes the source with the most windows in common.  Others follow for whatever it leaves open.
     best = matched.groupBy("text_key", "source_key").agg(F.count("*").alias("n")).groupBy("text_key").agg(F.max(F.struct("n", "source_key")).alias("best"))
     spans = staging.keep(_compare(with_texts(best.select("text_key", "best.source_key")), passage_words), "first-spans")
-    covered = spans.select("text_key", "first_word", (F.col("first_word") + F.col("n_words")).alias("end_word"))
-    still_open = matched.join(covered, (matched.text_key == covered.text_key) & F.col("word").between(F.col("first_word"), F.col("end_word") - 1), "left_anti")
+    covered = spans.select("text_key", "first_word", (F.col("first_word") + F.col("n_words") - SHINGLE_WORDS).alias("last_shingle"))
+    inside = (F.col("first") >= F.col("first_word")) & (F.col("last") <= F.col("last_shingle"))
+    still_open = matched.join(covered, (matched.text_key == covered.text_key) & inside, "left_anti")
     tried = best.select("text_key", "best.source_key")
     rest = still_open.select("text_key", "source_key").distinct().join(tried, ["text_key", "source_key"], "left_anti")
     # A text with copies is compared with itself, which marks all of it in every copy but the first.

@@ -132,6 +132,18 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` consecutive values."""
+    n = len(values)
+    if n < length:
+        return np.zeros(0, dtype=np.uint64)
+    _POWERS.reach(n + 1)
+    running = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values * _POWERS.up[:n], out=running[1:])
+    start = np.arange(n - length + 1)
+    return _span_hashes(running, start, start + length)
+
+
 def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct values, sorted, and where each text's begin."""
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
