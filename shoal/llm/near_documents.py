@@ -208,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
     sets = staging.keep(
         described.where("set_key IS NOT NULL")
         .groupBy("set_key", "n_shingles", "bands")
-        .agg(F.min("doc_id").alias("lowest_id"), F.min("text_key").alias("text_key")),
+        .agg(F.min("doc_id").alias("lowest_id"), F.min(F.struct("text_key", "doc_id")).alias("example")),
         "sets",
     )
     near_minimum = F.lit(float(threshold) - ESTIMATE_SLACK)
@@ -241,11 +241,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
         .select(F.col("set_key").alias("a"), F.col("best.pivot").alias("b"))
     )
     needed = around.select("set_key").union(around.select("pivot")).distinct()
-    wanted = sets.join(needed, "set_key").select("set_key", "text_key", F.col("lowest_id").alias("doc_id"))
-    source = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    texts = staging.keep(
-        source.join(wanted.select("set_key", "text_key"), "text_key").select("set_key", "text"), "texts"
-    )
+    # One document stands for all that have the same set, however many copies there are.
+    wanted = sets.join(needed, "set_key").select("set_key", "example")
+    source = docs.select(F.struct(F.xxhash64("text").alias("text_key"), "doc_id").alias("example"), "text")
+    texts = staging.keep(source.join(wanted, "example").groupBy("example", "set_key").agg(F.first("text").alias("text")).select("set_key", "text"), "texts")
     links = staging.keep(confirm(first, texts, words, threshold), "first-links")
     groups = connected_components(links, staging, "first-groups")
 
