@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shoal.llm.staging import Staging
 
 DAMPING = 0.85
-TURNS = 8
+TURNS = 4  # between two written tables
+# Ranks are settled once no host's changes by more than this share of it between two tables.
+TOLERANCE = 1e-3
 # A host is blocked when its distrust is more than this many times its trust.
 MOST_DISTRUST = 1.0
 
@@ -66,17 +68,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("source <> target AND source <> '' AND target <> ''").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def personalised_pagerank(links: DataFrame, seeds: DataFrame, staging: Staging, name: str, turns: int = TURNS) -> DataFrame:
-    """(host, rank): how much of the seeds' weight reaches each host over (source, target, weight) links."""
+def personalised_pagerank(links: DataFrame, seeds: DataFrame, staging: Staging, name: str) -> DataFrame:
+    """(host, rank): how much of the seeds' weight reaches each host over (source, target, weight) links.
+
+    Turns go on until every rank is settled by its own size.  A host that is reached for the first time is
+    not, so weight travels along chains of any length, and small ranks are as exact as large ones.
+    """
     total = seeds.agg(F.sum("weight")).first()[0] or 1
-    restart = staging.keep(seeds.select("host", (F.col("weight") / total).alias("rank")), f"{name}-seeds")
+    restart = staging.keep(seeds.select("host", (F.col("weight") / total * (1 - DAMPING)).alias("rank")), f"{name}-seeds")
     sums = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = staging.keep(links.join(sums, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share")), f"{name}-shares")
-    rank = restart
-    for turn in range(turns):
-        passed = rank.join(shares, rank.host == shares.source).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        kept = restart.select("host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
-        rank = staging.keep(passed.union(kept).groupBy("host").agg(F.sum("rank").alias("rank")), f"{name}-{turn}")
+    shares = links.join(sums, "source").select(F.col("source").alias("host"), "target", (F.col("weight") / F.col("total") * DAMPING).alias("share"))
+    shares = staging.keep(shares, f"{name}-shares")
+    rank, number, change = restart, 0, 1.0
+    while change > TOLERANCE:
+        after = rank
+        for turn in range(TURNS):
+            passed = after.join(shares, "host").select(F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            parts = passed.union(restart).withColumn("before", F.lit(0.0))
+            if turn == TURNS - 1:
+                parts = parts.union(rank.select("host", F.lit(0.0), "rank"))
+            after = parts.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        table = staging.keep(after, f"{name}-{number}")
+        change = table.where("rank > 0").agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0] or 0.0
+        rank, number = table.select("host", "rank"), number + 1
     return rank
 
 
