@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoal.llm.byte_bpe import round_trip_digests
 from shoal.llm.exact_documents import exact_duplicate_groups, without_exact_duplicates
 from shoal.llm.fuzzy_lines import line_groups
+from shoal.llm.lexical_search import search_documents
 from shoal.llm.near_documents import near_duplicate_groups, without_near_duplicates
 from shoal.llm.near_vectors import near_vector_groups
 from shoal.llm.packing import cut_documents, pack_pieces, packing_digests
@@ -77,6 +78,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_digests(read(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY))
 
 
+def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark passage best."""
+    return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal or slightly edited lines, and the one of each that stays."""
     return line_groups(read(spark, data_dir, "documents"))
