@@ -19,6 +19,7 @@ from shoal.llm.passages import repeated_passages, without_repeated_passages
 from shoal.llm.perplexity import quality_report
 from shoal.llm.toxicity import THRESHOLD, held_out, score_toxicity, toxicity_report, train
 from shoal.llm.url_filter import Rule, judge_urls
+from shoal.llm.web_archives import archive_round_trip
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -83,6 +84,11 @@ def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its archive record gives it back, with equal payloads stored once."""
+    return archive_round_trip(read(spark, data_dir, "pages"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal or slightly edited lines, and the one of each that stays."""
     return line_groups(read(spark, data_dir, "documents"))
