@@ -67,7 +67,7 @@ def _loaded_store(spark, data_dir, run_id, name):
 def late_data_recompute(spark, data_dir, run_id=RUN_ID) -> DataFrame:
     """After one run's load, the fresh counts of every period it touched."""
     store, run = _loaded_store(spark, data_dir, run_id, "recompute")
-    return metrics.late_data_recompute(store.events(), run.runtime, store.user_days())
+    return metrics.late_data_recompute(store.events_stamped_on(run.runtime), run.runtime, store.user_days())
 
 
 def daily_load(spark, data_dir, run_id=RUN_ID) -> DataFrame:

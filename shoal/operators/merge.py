@@ -62,15 +62,15 @@ def on_days(events: DataFrame, days: list[date]) -> DataFrame:
     return dated.where(F.col("event_date").isin(days) if days else F.lit(False))
 
 
-def merged_partitions(source: DataFrame, target: DataFrame) -> DataFrame:
+def merged_partitions(source: DataFrame, target: DataFrame, days: list[date] | None = None) -> DataFrame:
     """New content of every event-date partition holding a source key.
 
     Target rows of those partitions whose key is not in the source are kept;
     every source row replaces or adds its key, NULLs included.  Other
-    partitions are not read: the source's dates are taken first and name the
-    target's partitions.
+    partitions are not read: the source's dates, taken first unless ``days``
+    has them, name the target's partitions.
     """
     src = source.select(*STORED_COLUMNS).withColumn("event_date", F.to_date("event_time"))
-    in_days = on_days(target, touched_days(source)).select(*STORED_COLUMNS, "event_date")
+    in_days = on_days(target, touched_days(source) if days is None else days).select(*STORED_COLUMNS, "event_date")
     kept = in_days.join(src.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
     return kept.unionByName(src)

@@ -11,16 +11,17 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.times import export_start, ts_literal, utc
-from shoal.operators.merge import dedup_events, merge_match, merged_partitions
-from shoal.operators.metrics import recount_touched, upsert_periods
+from shoal.operators.merge import dedup_events, merged_partitions
+from shoal.operators.metrics import METRIC_DAU, METRIC_MAU, recount_touched, upsert_periods
 from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
-from shoal.schemas import EVENT_COLUMNS, STORED_COLUMNS
+from shoal.schemas import EVENT_COLUMNS, LOAD_LOG_SCHEMA, STORED_COLUMNS
 from shoal.sources.csv_exports import parse_export_bodies, select_exports, typed_export_rows
 from shoal.sources.store import EventStore, delete_path, materialize
 
@@ -143,7 +144,6 @@ def daily_load(
     runtime,
     work: str,
     run_id: int | None = None,
-    measure: bool = False,
 ) -> LoadReport:
     """Stamp, dedup and upsert one run's source rows into the event table.
 
@@ -152,8 +152,11 @@ def daily_load(
     from that copy to ``work/rejects``.  The deduplicated source is written
     once to ``work/source`` so the touched-day list, the anti-join and the
     union all read the same copy.  Only the event-date partitions holding
-    source keys are rewritten.  Both copies are deleted once the load has
-    succeeded; the rejects stay.
+    source keys are rewritten, and the load log gets an entry for each of them.
+    Both copies are deleted once the load has succeeded; the rejects stay.
+
+    A load that failed can be run again.  If it had failed just before its log
+    entry, the entry then counts the rows as updated.
     """
     spark = store.spark
     report = LoadReport(run_id=run_id)
@@ -164,13 +167,19 @@ def daily_load(
         source_rows = source_rows.where(F.col("reason").isNull())
     stamped = stamp_load_time(source_rows.select(*EVENT_COLUMNS), runtime)
     source = materialize(dedup_events(stamped), f"{work}/source").select(*STORED_COLUMNS)
-    if measure:
-        actions = merge_match(source, store.events()).groupBy("action").count().collect()
-        counts = {r["action"]: r["count"] for r in actions}
-        report.n_inserted = counts.get("insert", 0)
-        report.n_updated = counts.get("update", 0)
-        report.n_source = report.n_inserted + report.n_updated
-    store.write_events(merged_partitions(source, store.events()))
+    # One row per calendar day, however many events there are.
+    loaded = source.groupBy(F.to_date("event_time").alias("day")).count().where("day IS NOT NULL").collect()
+    n_loaded = {row["day"]: row["count"] for row in loaded}
+    before = store.rows_per_day(n_loaded)
+    store.write_events(merged_partitions(source, store.events(), sorted(n_loaded)))
+    after = store.rows_per_day(n_loaded)
+    added = {day: after[day] - before.get(day, 0) for day in n_loaded}
+    stamp = utc(runtime).replace(microsecond=0)
+    entries = [(run_id, stamp, day, added[day], n_loaded[day] - added[day], stamp.date()) for day in sorted(n_loaded)]
+    if entries:
+        store.append_load_log(spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
+    report.n_source, report.n_inserted = sum(n_loaded.values()), sum(added.values())
+    report.n_updated = report.n_source - report.n_inserted
     for copy in ("rows", "source"):
         delete_path(spark, f"{work}/{copy}")
     return report
@@ -184,15 +193,32 @@ def _precedes(runtime, mark) -> bool:
     return mark is not None and utc(runtime).replace(microsecond=0) < utc(mark)
 
 
-def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> RefreshReport:
+def count_changes(metric: str, current: DataFrame, fresh: DataFrame, run_id: int | None) -> DataFrame:
+    """Log rows for the periods of ``fresh``, with the counts ``current`` has for them."""
+    period = fresh.columns[0]
+    old = current.select(period, F.col("cnt").alias("old_cnt"))
+    return fresh.join(old, period, "left").select(
+        F.lit(run_id).cast("long").alias("run_id"),
+        "dl_updated_at",
+        F.lit(metric).alias("metric"),
+        F.col(period).alias("period"),
+        "old_cnt",
+        F.col("cnt").alias("new_cnt"),
+    )
+
+
+def daily_metric_refresh(store: EventStore, runtime, measure: bool = False, run_id: int | None = None) -> RefreshReport:
     """Recount the periods the run date's loads touched and upsert dau and mau.
 
-    Counts are read from the store's ``user_days`` table, so a month's recount
-    costs one row per user and day rather than a scan of the month's events.
+    The load log names the event partitions those loads wrote to; no other is
+    opened to find the touched periods.  Counts are read from the store's
+    ``user_days`` table, so a month's recount costs one row per user and day
+    rather than a scan of the month's events.
 
     A table whose latest stamp is later than ``runtime`` is left unchanged and
     the skip is reported.  Only the touched months' partitions of ``dau`` are
-    rewritten (every row of each); ``mau`` is small and rewritten whole.
+    rewritten (every row of each); ``mau`` is small and rewritten whole.  Each
+    recount is kept in the count log.
     """
     spark = store.spark
     report = RefreshReport(
@@ -202,13 +228,20 @@ def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> R
     )
     if report.skipped_dau and report.skipped_mau and not measure:
         return report
-    fresh_dau, fresh_mau = recount_touched(store.events(), runtime, store.user_days())
+    fresh_dau, fresh_mau = recount_touched(store.events_stamped_on(runtime), runtime, store.user_days())
     stage = f"{store.root}/_staging/refresh-{uuid.uuid4().hex}"
     fresh_dau = materialize(fresh_dau, f"{stage}/dau")
     fresh_mau = materialize(fresh_mau, f"{stage}/mau")
     if measure:
         report.n_days = fresh_dau.count()
         report.n_months = fresh_mau.count()
+    changes = []
+    if not report.skipped_dau:
+        changes.append(count_changes(METRIC_DAU, store.dau(), fresh_dau, run_id))
+    if not report.skipped_mau:
+        changes.append(count_changes(METRIC_MAU, store.mau(), fresh_mau, run_id))
+    if changes:
+        logged = materialize(reduce(DataFrame.union, changes), f"{stage}/changes")
     if not report.skipped_dau:
         months = fresh_dau.select(F.trunc("event_date", "month").alias("_m")).distinct()
         current = store.dau().join(
@@ -217,6 +250,8 @@ def daily_metric_refresh(store: EventStore, runtime, measure: bool = False) -> R
         store.write_dau(upsert_periods(current, fresh_dau, "event_date"))
     if not report.skipped_mau:
         store.write_mau(upsert_periods(store.mau(), fresh_mau, "event_month"))
+    if changes:
+        store.append_count_log(logged)
     delete_path(spark, stage)
     return report
 
@@ -229,6 +264,6 @@ def daily_run(
     measure: bool = False,
 ) -> tuple[LoadReport, RefreshReport]:
     """Load the run's window into the event table, then refresh both metrics."""
-    load = daily_load(store, sources.rows_for(run), run.runtime, work, run.run_id, measure)
-    refresh = daily_metric_refresh(store, run.runtime, measure)
+    load = daily_load(store, sources.rows_for(run), run.runtime, work, run.run_id)
+    refresh = daily_metric_refresh(store, run.runtime, measure, run.run_id)
     return load, refresh

@@ -50,36 +50,6 @@ def start_store(store: EventStore, history: DataFrame, metrics_runtime) -> Event
     return store
 
 
-def replay_schedule(
-    store: EventStore, sources: LoadSources, runs: list[LoadRun], measure: bool = False
-) -> ScheduleResult:
-    """Apply every run in order as the daily job does; the sources are parsed
-    once up front.  Runs whose metric refresh hit the stamp guard are reported."""
-    sources.prepare(f"{store.root}/_sources")
-    result = ScheduleResult(store)
-    for run in runs:
-        load, refresh = daily_run(store, sources, run, f"{store.root}/runs/{run.run_id}", measure)
-        result.reports.append((run, load, refresh))
-    return result
-
-
-def impact_frame(spark: SparkSession, result: ScheduleResult) -> DataFrame:
-    """One row per run: source rows, inserts, updates, periods recounted, skipped."""
-    rows = [
-        (
-            run.run_id,
-            load.n_source,
-            load.n_inserted,
-            load.n_updated,
-            refresh.n_days,
-            refresh.n_months,
-            refresh.skipped,
-        )
-        for run, load, refresh in result.reports
-    ]
-    return spark.createDataFrame(rows, IMPACT_SCHEMA)
-
-
 def backfill(
     store: EventStore, pull_files: DataFrame, start, end, exports_dir: str
 ) -> ScheduleResult:

@@ -69,6 +69,30 @@ METRIC_SCHEMA = T.StructType(
     ]
 )
 
+# What each load wrote: rows added and replaced per event date, with the load's stamp.
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("dl_updated_at", T.TimestampType(), True),
+        T.StructField("event_date", T.DateType(), True),
+        T.StructField("n_inserted", T.LongType(), True),
+        T.StructField("n_updated", T.LongType(), True),
+        T.StructField("stamp_date", T.DateType(), True),
+    ]
+)
+
+# Every recount of a period: its stored count before (NULL without a stored row) and after.
+COUNT_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("dl_updated_at", T.TimestampType(), True),
+        T.StructField("metric", T.StringType(), True),
+        T.StructField("period", T.DateType(), True),
+        T.StructField("old_cnt", T.LongType(), True),
+        T.StructField("new_cnt", T.LongType(), True),
+    ]
+)
+
 # The seed row the original warehouse inserted into both metric tables.
 SEED_PERIOD = "2022-01-01"
 SEED_STAMP = "2022-01-01 00:00:00"

@@ -11,6 +11,11 @@ Layout under one root folder:
   each user once per day with events.  It is derived from the event table and
   rewritten whenever event partitions are, so recounting a day or a month reads
   at most one row per user and day instead of every event.
+- ``load_log/``: for every load, the event dates it wrote to with the rows it
+  added and replaced there, partitioned by the date of the load's stamp.  It
+  names the partitions to look at when periods are recounted.
+- ``count_log/``: every recount of a day or month with the stored count before
+  and after it.
 
 Plain Parquet has no MERGE, so a change is written as whole partitions: the new
 content of every touched partition is first written to a staging folder
@@ -22,12 +27,24 @@ can be repeated from the staged copy.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoal.schemas import DAU_SCHEMA, EVENT_SCHEMA, EVENT_TABLE_SCHEMA, MAU_SCHEMA, STORED_COLUMNS
+from shoal.functions.times import utc
+from shoal.operators.merge import on_days
+from shoal.schemas import (
+    COUNT_LOG_SCHEMA,
+    DAU_SCHEMA,
+    EVENT_SCHEMA,
+    EVENT_TABLE_SCHEMA,
+    LOAD_LOG_SCHEMA,
+    MAU_SCHEMA,
+    STORED_COLUMNS,
+)
 from shoal.session import configure
 
 DAU_TABLE_SCHEMA = T.StructType([*DAU_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
@@ -102,6 +119,8 @@ class EventStore:
         self.dau_path = f"{self.root}/dau"
         self.mau_path = f"{self.root}/mau"
         self.user_days_path = f"{self.root}/user_days"
+        self.load_log_path = f"{self.root}/load_log"
+        self.count_log_path = f"{self.root}/count_log"
 
     # -- creation -----------------------------------------------------------
 
@@ -111,6 +130,7 @@ class EventStore:
             (self.events_path, EVENT_TABLE_SCHEMA, "event_date"),
             (self.dau_path, DAU_TABLE_SCHEMA, "event_month"),
             (self.mau_path, MAU_SCHEMA, None),
+            (self.count_log_path, COUNT_LOG_SCHEMA, None),
         ]
         for path, schema, part in empties:
             if not _exists(self.spark, path):
@@ -120,6 +140,8 @@ class EventStore:
                 writer.parquet(path)
         if not _exists(self.spark, self.user_days_path):
             self._write_user_days(self.events(), replace_all=True)
+        if not _exists(self.spark, self.load_log_path):
+            self._log_history()
         return self
 
     def seed_metrics(self, period: str, stamp: str) -> None:
@@ -157,8 +179,48 @@ class EventStore:
             self.user_days_path
         )
 
+    def load_log(self) -> DataFrame:
+        """What each load wrote, one row per load and event date."""
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).option("basePath", self.load_log_path).parquet(self.load_log_path)
+
+    def count_log(self) -> DataFrame:
+        """Every recount of a period, with its count before and after."""
+        return self.spark.read.schema(COUNT_LOG_SCHEMA).parquet(self.count_log_path)
+
+    def events_stamped_on(self, runtime) -> DataFrame:
+        """The event partitions that loads stamped on the UTC date of ``runtime`` wrote to.
+
+        The log names the dates, so other partitions aren't opened.  The partitions also hold other loads' rows.
+        """
+        entries = self.load_log().where(F.col("stamp_date") == F.lit(utc(runtime).date()))
+        return on_days(self.events(), sorted(row["event_date"] for row in entries.select("event_date").distinct().collect()))
+
+    def rows_per_day(self, days: Iterable[date]) -> dict[date, int]:
+        """How many events each of these dates has.  No column is read, only row counts."""
+        counts = on_days(self.events(), sorted(days)).groupBy("event_date").count()
+        return {row["event_date"]: row["count"] for row in counts.collect()}
+
     # -- writes -------------------------------------------------------------
 
+    def append_load_log(self, rows: DataFrame) -> None:
+        """Add entries (without ``stamp_date``) to the load log."""
+        dated = rows.withColumn("stamp_date", F.to_date("dl_updated_at")).select(*LOAD_LOG_SCHEMA.names)
+        dated.coalesce(1).write.mode("append").partitionBy("stamp_date").parquet(self.load_log_path)
+
+    def append_count_log(self, rows: DataFrame) -> None:
+        """Add recounts to the count log."""
+        rows.select(*COUNT_LOG_SCHEMA.names).coalesce(1).write.mode("append").parquet(self.count_log_path)
+
+    def _log_history(self) -> None:
+        """Start the load log from the stamps of the events already stored, as loads without a run."""
+        stamped = self.events().groupBy("dl_updated_at", "event_date").agg(F.count("*").alias("n_inserted"))
+        rows = stamped.select(
+            F.lit(None).cast("long").alias("run_id"), "*", F.lit(0).cast("long").alias("n_updated"), F.to_date("dl_updated_at").alias("stamp_date")
+        ).select(*LOAD_LOG_SCHEMA.names)
+        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("stamp_date").parquet(
+            self.load_log_path
+        )
+
     def _staged_swap(self, rows: DataFrame, path: str, schema: T.StructType, partition: str | None) -> None:
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
         writer = rows.write
@@ -264,6 +326,7 @@ class EventStore:
             "event_date"
         ).parquet(self.events_path)
         self._write_user_days(self.events(), replace_all=True)
+        self._log_history()
         self.init_tables()
         return self
 

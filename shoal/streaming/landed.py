@@ -34,7 +34,7 @@ from shoal.operators.normalize import accepted, normalize, rejected
 from shoal.plans.daily import daily_load, daily_metric_refresh
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.pulls import checked_files, exploded, quarantined, with_pull_time
-from shoal.sources.store import EventStore, materialize
+from shoal.sources.store import EventStore, delete_path, materialize
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -95,7 +95,7 @@ class BatchLoader:
     def batch_stamp(self, batch: DataFrame) -> datetime | None:
         marks = [
             _latest(batch, "landed_at"),
-            _latest(self.store.events(), "dl_updated_at"),
+            _latest(self.store.load_log(), "dl_updated_at"),
             _latest(self.store.dau(), "dl_updated_at"),
             _latest(self.store.mau(), "dl_updated_at"),
         ]
@@ -120,6 +120,7 @@ class BatchLoader:
         if self.refresh_metrics:
             daily_metric_refresh(self.store, stamp)
         self.stamps.append(stamp)
+        delete_path(spark, work)
 
 
 def start_stream(
