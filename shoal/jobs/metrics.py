@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.jobs.events import history, load_sources, schedule_run, store_from_history
 from shoal.operators import metrics
+from shoal.operators.usersets import users_in_ranges
+from shoal.plans.checks import check_store
 from shoal.plans.daily import daily_load as run_daily_load
 from shoal.plans.daily import daily_metric_refresh as run_metric_refresh
 from shoal.plans.daily import daily_run as run_daily_run
@@ -20,6 +24,15 @@ from shoal.sources.tables import read_table
 
 START_STAMP = "2022-09-28T00:00:00Z"
 RUN_ID = 4
+CHECKED_RUN_ID = 28
+DASHBOARD_RANGES = (
+    ("2022-05-01", "2022-10-31"),
+    ("2022-06-15", "2022-09-03"),
+    ("2022-08-01", "2022-08-31"),
+    ("2022-09-27", "2022-09-27"),
+    ("2022-09-20", "2022-10-24"),
+    ("2022-01-01", "2022-01-31"),
+)
 
 
 def dau(spark, data_dir) -> DataFrame:
@@ -171,6 +184,42 @@ def load_impact_report(spark, data_dir) -> DataFrame:
     return spark.createDataFrame(rows, IMPACT_SCHEMA)
 
 
+def load_day_log(spark, data_dir) -> DataFrame:
+    """Per run of the schedule, the event dates it wrote to, with the rows it
+    added and replaced there, as the store's load log has them."""
+    log = replayed(spark, data_dir).store.load_log()
+    return log.where("run_id IS NOT NULL").select("run_id", "event_date", "n_inserted", "n_updated")
+
+
+def active_users_for_ranges(spark, data_dir, run_id=CHECKED_RUN_ID, ranges=DASHBOARD_RANGES) -> DataFrame:
+    """Exact distinct users of date ranges, both ends included, from the daily
+    user sets that one run's load brings up to date."""
+    store = store_from_history(spark, data_dir, "user-ranges")
+    store.build_user_sets()
+    run = schedule_run(spark, data_dir, run_id)
+    run_daily_load(store, load_sources(spark, data_dir).rows_for(run), run.runtime, f"{store.root}/run-{run_id}", run_id)
+    dates = [(date.fromisoformat(start), date.fromisoformat(end)) for start, end in ranges]
+    return users_in_ranges(store.user_sets(), spark.createDataFrame(dates, "start_date date, end_date date"))
+
+
+def late_event_corrections(spark, data_dir) -> DataFrame:
+    """Per run of the schedule, the days and months before its window whose
+    stored count it changed, with the count before and after."""
+    log = replayed(spark, data_dir).store.count_log()
+    runs = read_table(spark, data_dir, "load_runs").select("run_id", F.to_date("window_start").alias("window_date"))
+    return metrics.corrections(log, runs)
+
+
+def post_load_checks(spark, data_dir, run_id=CHECKED_RUN_ID, as_of="2022-10-25T12:00:00Z", max_age_hours=24.0) -> DataFrame:
+    """Run the daily job on stored event and metric tables, then check the
+    tables as stored: nulls, counts below one and a stale event table."""
+    run = schedule_run(spark, data_dir, run_id)
+    store = store_from_history(spark, data_dir, "post-load-checks")
+    store.rebuild_metrics(read_table(spark, data_dir, "stored_dau"), read_table(spark, data_dir, "stored_mau"))
+    _, refresh = run_daily_run(store, load_sources(spark, data_dir), run, f"{store.root}/run-{run_id}")
+    return check_store(store, refresh, as_of, max_age_hours)
+
+
 # Reference SQL (DuckDB dialect) over the input tables, used to test the jobs
 # above.  Times are taken in UTC explicitly.
 DAU_SQL = """

@@ -142,3 +142,16 @@ def upsert_periods(current: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Fresh rows replace or add their period; other periods keep cnt and stamp."""
     kept = current.join(fresh.select(key), key, "left_anti")
     return kept.unionByName(fresh.select(*current.columns))
+
+
+def corrections(count_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Recounts that changed the stored count of a period before the run's own.
+
+    ``runs`` has (run_id, window_date), the UTC date the run's window starts on.
+    A period is earlier when its day lies before that date, or its month before
+    the date's month.  Returns ``run_id, metric, period, old_cnt, new_cnt``.
+    """
+    own = F.when(F.col("metric") == METRIC_DAU, F.col("window_date")).otherwise(F.trunc("window_date", "month"))
+    changed = ~F.col("old_cnt").eqNullSafe(F.col("new_cnt"))
+    logged = count_log.join(F.broadcast(runs), "run_id").where(changed & (F.col("period") < own))
+    return logged.select("run_id", "metric", "period", "old_cnt", "new_cnt")

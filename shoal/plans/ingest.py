@@ -68,22 +68,26 @@ def hourly_ingest(
     end,
     out_dir: str,
     id_digits: int | None = DEFAULT_ID_DIGITS,
+    names: DataFrame | None = None,
 ) -> IngestOutput:
     """Ingest the pull files of ``[start, end)`` into ``out_dir``.
 
     Writes: ``records/`` (every parsed record, with reject reasons),
     ``quarantine/`` (unreadable files of the window and .json files whose
     names are not pull times), ``unknown_keys/`` and ``exports/``, one CSV
-    export per non-empty pull hour.  Returns the accepted rows (16 columns).
+    export per non-empty pull hour; a repeated run replaces them.  Misnamed files
+    are looked for among ``names`` (path), or in ``files`` without it.  Returns
+    the accepted rows (16 columns).
     """
-    checked = materialize(checked_files(select_window(files, start, end)).unionByName(misnamed(files)), f"{out_dir}/files")
+    wrong = misnamed(files if names is None else names)
+    checked = materialize(checked_files(select_window(files, start, end)).unionByName(wrong), f"{out_dir}/files")
     recs = exploded(checked)
     stored = materialize(normalize(recs, id_digits), f"{out_dir}/records")
     quarantine_rows = materialize(quarantined(checked), f"{out_dir}/quarantine")
     unknown = materialize(key_report(recs), f"{out_dir}/unknown_keys")
 
     good = stored.where(F.col("reason").isNull())
-    write_hourly_exports(good, f"{out_dir}/exports")
+    write_hourly_exports(good, f"{out_dir}/exports", replace=True)
     return IngestOutput(
         rows=good.select(*EVENT_COLUMNS),
         rejects=stored.where(F.col("reason").isNotNull()).select("path", "pos", "reason"),

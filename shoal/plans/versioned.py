@@ -10,18 +10,19 @@ same result is computed in a few passes instead:
 2. Together with the starting table (as run 0) they form the *versions* of each
    key, ordered by run.  The event table after run ``r`` is, per key, the
    latest version with ``run_id <= r`` (:func:`as_of`); the final table is the
-   last version of each key.
+   last version of each key.  Only the days that the runs loaded, or that the
+   load log has for their dates, take part; all other partitions keep their files.
 3. A run touches a period when, after the run, some key of the period carries a
    stamp on the run's date.  A version is current for the runs from its own up
    to the next version's, so touched periods come from one equi-join of
    versions and runs on the stamp date.
 4. The stamp guard depends only on run order, runtimes and whether a run
    touched anything, so skips are decided from one small row per run.
-5. A period's stored count is the count as of the last run that recounted it:
-   the users whose first key in the period arrived by then.  Keys are never
-   removed and a key's user and period never change, so that count is the
-   number of ``(period, user)`` pairs whose first arrival is at or before that
-   run.
+5. A period's count after a run that recounts it is the number of its users
+   whose first key in the period had arrived by then, since keys are never
+   removed.  Users are counted per period and arrival, and a running sum over
+   the runs gives every recount at once: the history of the stored counts.  The
+   last recount of a period is what the metric table holds in the end.
 
 Every step is a join, window or aggregate over the data; only the per-run
 summary (one row per run of the schedule) reaches the driver.
@@ -36,7 +37,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.times import utc
-from shoal.operators.merge import survivor_order
+from shoal.operators.merge import on_days, survivor_order, touched_days
+from shoal.operators.metrics import METRIC_DAU, METRIC_MAU, upsert_periods
 from shoal.plans.daily import SOURCE_CSV, SOURCE_PULLS, LoadSources
 from shoal.schemas import EVENT_COLUMNS, KEY_COLUMNS, STORED_COLUMNS
 from shoal.sources.store import EventStore, materialize
@@ -86,18 +88,21 @@ def dedup_per_run(rows: DataFrame) -> DataFrame:
 
 def key_versions(start: DataFrame, deduped: DataFrame) -> DataFrame:
     """Every version of every key with ``run_id`` (0 for the starting table),
-    ``next_run`` (the run that replaced it, NULL for the current one) and
-    ``event_date``."""
+    ``is_new`` (no earlier version), ``next_run`` (the run that replaced it, NULL
+    for the current one) and ``event_date``."""
     base = start.select(F.lit(0).cast("bigint").alias("run_id"), *STORED_COLUMNS)
     versions = base.unionByName(deduped.select(F.col("run_id").cast("bigint"), *STORED_COLUMNS))
     by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("run_id")
-    return versions.withColumn("next_run", F.lead("run_id").over(by_key)).withColumn(
-        "event_date", F.to_date("event_time")
+    return versions.select(
+        "*",
+        F.lag("run_id").over(by_key).isNull().alias("is_new"),
+        F.lead("run_id").over(by_key).alias("next_run"),
+        F.to_date("event_time").alias("event_date"),
     )
 
 
 def as_of(versions: DataFrame, run_id: int) -> DataFrame:
-    """The event table right after run ``run_id`` (0: the starting table).
+    """The versioned days of the event table right after run ``run_id`` (0: the starting table).
 
     Exactly one version of a key is current at any run, so this is a filter.
     """
@@ -153,22 +158,25 @@ def apply_guard(summaries: list[RunSummary], mark, attr: str) -> None:
             mark = s.runtime if mark is None else max(mark, s.runtime)
 
 
-def summarize(versions: DataFrame, touched: DataFrame, load_runs: DataFrame) -> list[RunSummary]:
+def load_entries(versions: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """The load log's rows for every run: rows added and replaced per event date."""
+    entries = versions.where(F.col("run_id") > 0).groupBy("run_id", "event_date").agg(
+        F.count_if("is_new").alias("n_inserted"), F.count_if(~F.col("is_new")).alias("n_updated")
+    )
+    stamps = load_runs.select(F.col("run_id").cast("bigint"), F.date_trunc("second", "runtime").alias("dl_updated_at"))
+    return entries.join(F.broadcast(stamps), "run_id")
+
+
+def summarize(entries: DataFrame, touched: DataFrame, load_runs: DataFrame) -> list[RunSummary]:
     """One summary per run of the schedule, in run order."""
-    firsts = versions.groupBy(*KEY_COLUMNS).agg(F.min("run_id").alias("first_run"))
-    arrivals = firsts.groupBy(F.col("first_run").alias("run_id")).agg(F.count(F.lit(1)).alias("n_inserted"))
-    sizes = versions.where(F.col("run_id") > 0).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_source"))
+    sizes = entries.groupBy("run_id").agg(
+        F.sum(F.col("n_inserted") + F.col("n_updated")).alias("n_source"), F.sum("n_inserted").alias("n_inserted")
+    )
     reach = touched.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.count_distinct(F.trunc("event_date", "month")).alias("n_months"),
     )
-    table = (
-        load_runs.select("run_id", "runtime")
-        .join(sizes, "run_id", "left")
-        .join(arrivals, "run_id", "left")
-        .join(reach, "run_id", "left")
-        .orderBy("run_id")
-    )
+    table = load_runs.select("run_id", "runtime").join(sizes, "run_id", "left").join(reach, "run_id", "left").orderBy("run_id")
     return [
         RunSummary(
             int(row["run_id"]),
@@ -182,12 +190,35 @@ def summarize(versions: DataFrame, touched: DataFrame, load_runs: DataFrame) ->
     ]
 
 
-def recounted(pairs: DataFrame, last: DataFrame, period: str) -> DataFrame:
-    """Count per period as of its last recount: users whose first key in the
-    period arrived at or before that run.  ``last`` has one row per period."""
-    firsts = pairs.groupBy(period, "distinct_id").agg(F.min("run_id").alias("first_run"))
-    joined = firsts.join(F.broadcast(last), period).where(F.col("first_run") <= F.col("last_run"))
-    return joined.groupBy(period, "dl_updated_at").agg(F.count(F.lit(1)).alias("cnt"))
+def recounts(metric: str, pairs: DataFrame, touched: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every recount of every period, as rows of the count log.
+
+    ``pairs`` has (run_id, period, distinct_id), ``touched`` (run_id, period) for the runs that recount,
+    ``stored`` the metric table before the first run, and ``runs`` (run_id, dl_updated_at).  After the first
+    aggregate, which combines before its shuffle, there is one row per period and run at most.
+    """
+    firsts = pairs.groupBy("period", "distinct_id").agg(F.min("run_id").alias("run_id"))
+    arrived = firsts.groupBy("period", "run_id").agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("recounted"))
+    marks = touched.select("period", "run_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("recounted")).distinct()
+    steps = arrived.unionByName(marks).groupBy("period", "run_id").agg(F.sum("n").alias("n"), F.max("recounted").alias("recounted"))
+    by_run = Window.partitionBy("period").orderBy("run_id")
+    counted = steps.withColumn("new_cnt", F.sum("n").over(by_run)).where("recounted")
+    before = stored.select(F.col(stored.columns[0]).alias("period"), F.col("cnt").alias("stored_cnt"))
+    older = F.lag("new_cnt").over(by_run)
+    first = F.row_number().over(by_run) == 1
+    return (
+        counted.join(before, "period", "left")
+        .withColumn("old_cnt", F.when(first, F.col("stored_cnt")).otherwise(older))
+        .join(F.broadcast(runs), "run_id")
+        .select("run_id", "dl_updated_at", F.lit(metric).alias("metric"), "period", "old_cnt", "new_cnt")
+    )
+
+
+def last_counts(history: DataFrame, metric: str, period: str) -> DataFrame:
+    """Each recounted period's last count and stamp, as rows of its metric table."""
+    last = F.max_by(F.struct("new_cnt", "dl_updated_at"), "run_id").alias("last")
+    counted = history.where(F.col("metric") == metric).groupBy(F.col("period").alias(period)).agg(last)
+    return counted.select(period, F.col("last.new_cnt").alias("cnt"), "last.dl_updated_at")
 
 
 @dataclass
@@ -208,46 +239,62 @@ def _mark(table: DataFrame):
     return utc(value) if value is not None else None
 
 
-def _last_recount(spark, touched: DataFrame, summaries: list[RunSummary], attr: str, period: str) -> DataFrame:
-    """Per period, the last run that recounted it for one table, with its stamp."""
-    live = [s.run_id for s in summaries if not getattr(s, attr)]
-    stamps = spark.createDataFrame(
-        [(s.run_id, s.runtime) for s in summaries], "last_run bigint, dl_updated_at timestamp"
-    )
-    keyed = touched.select("run_id", F.col("event_date") if period == "event_date" else F.trunc("event_date", "month").alias(period))
-    counted = keyed.where(F.col("run_id").isin(live)) if live else keyed.where(F.lit(False))
-    last = counted.groupBy(period).agg(F.max("run_id").alias("last_run"))
-    return last.join(F.broadcast(stamps), "last_run")
-
-
 def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFrame) -> VersionedResult:
     """Apply the whole schedule to ``store`` (event table and metrics already
-    started) and leave the same tables as running each run in order."""
+    started) and leave the same tables and logs as running each run in order.
+
+    Event partitions without a loaded key keep their files.
+    """
     spark = store.spark
     if sources._pull_rows is None:
         sources.prepare(f"{store.root}/_sources")
-    start_events = store.events().select(*STORED_COLUMNS)
     start_dau, start_mau = store.dau(), store.mau()
 
-    tagged = dedup_per_run(tagged_source_rows(sources, load_runs))
+    tagged = materialize(dedup_per_run(tagged_source_rows(sources, load_runs)), f"{store.root}/_tagged")
+    # Dates are at most one per calendar day; as literals they name the partitions to read.
+    loaded_days = touched_days(tagged)
+    stamp_dates = load_runs.select(F.to_date("runtime").alias("stamp_date")).distinct()
+    logged = store.load_log().join(F.broadcast(stamp_dates), "stamp_date", "left_semi").select("event_date").distinct()
+    days = sorted({*loaded_days, *(row["event_date"] for row in logged.collect())})
+
     versions_path = f"{store.root}/versions"
-    versions = materialize(key_versions(start_events, tagged), versions_path, "event_date")
+    versions = materialize(key_versions(on_days(store.events(), days), tagged), versions_path, "event_date")
     touched = materialize(touched_pairs(versions, load_runs), f"{store.root}/_touched")
-    summaries = summarize(versions, touched, load_runs)
+    entries = materialize(load_entries(versions, load_runs), f"{store.root}/_entries")
+    summaries = summarize(entries, touched, load_runs)
     apply_guard(summaries, _mark(start_dau), "skipped_dau")
     apply_guard(summaries, _mark(start_mau), "skipped_mau")
 
-    last_day = _last_recount(spark, touched, summaries, "skipped_dau", "event_date")
-    last_month = _last_recount(spark, touched, summaries, "skipped_mau", "event_month")
-    pairs = versions.select("run_id", "distinct_id", "event_date", F.trunc("event_date", "month").alias("event_month"))
-    new_dau = recounted(pairs, last_day, "event_date").select("event_date", "cnt", "dl_updated_at")
-    new_mau = recounted(pairs, last_month, "event_month").select("event_month", "cnt", "dl_updated_at")
-    dau = start_dau.join(last_day.select("event_date"), "event_date", "left_anti").unionByName(new_dau)
-    mau = start_mau.join(last_month.select("event_month"), "event_month", "left_anti").unionByName(new_mau)
-
-    store.write_events(versions.where(F.col("next_run").isNull()).select(*STORED_COLUMNS))
-    store.write_dau(dau)
-    store.write_mau(mau)
+    runs = spark.createDataFrame([(s.run_id, s.runtime) for s in summaries], "run_id bigint, dl_updated_at timestamp")
+    month = F.trunc("event_date", "month")
+    months = sorted({day.replace(day=1) for day in days})
+    known = store.user_days().where(F.col("event_month").isin(months) if months else F.lit(False))
+    pairs = known.select(F.lit(0).cast("bigint").alias("run_id"), "distinct_id", "event_date").unionByName(
+        tagged.select(F.col("run_id").cast("bigint"), "distinct_id", F.to_date("event_time").alias("event_date"))
+    )
+    history = None
+    for metric, stored, period, skipped in (
+        (METRIC_DAU, start_dau, F.col("event_date"), "skipped_dau"),
+        (METRIC_MAU, start_mau, month, "skipped_mau"),
+    ):
+        live = [s.run_id for s in summaries if not getattr(s, skipped)]
+        recounting = touched.where(F.col("run_id").isin(live)) if live else touched.where(F.lit(False))
+        part = recounts(
+            metric,
+            pairs.select("run_id", period.alias("period"), "distinct_id"),
+            recounting.select("run_id", period.alias("period")),
+            stored,
+            runs,
+        )
+        history = history.unionByName(part) if history else part
+    history = materialize(history, f"{store.root}/_recounts")
+    new_dau = last_counts(history, METRIC_DAU, "event_date")
+    new_mau = last_counts(history, METRIC_MAU, "event_month")
+
+    current = versions.where(F.col("next_run").isNull())
+    store.write_events(on_days(current, loaded_days).select(*STORED_COLUMNS))
+    store.write_dau(upsert_periods(start_dau, new_dau, "event_date"))
+    store.write_mau(upsert_periods(start_mau, new_mau, "event_month"))
+    store.append_load_log(entries)
+    store.append_count_log(history)
     return VersionedResult(store, versions_path, summaries)
-
-

@@ -48,6 +48,11 @@ def read_landing_folder(spark: SparkSession, root: str, start=None, end=None) ->
     )
 
 
+def landing_names(spark: SparkSession, root: str) -> DataFrame:
+    """``(path)`` of every .json file under ``root/<day folder>/``; no file is opened."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(f"{root.rstrip('/')}/*/*").select("path")
+
+
 def is_json_name(path: Column) -> Column:
     """Only paths ending in .json are pull files; partial writes (.json.tmp) are not."""
     return path.endswith(".json")

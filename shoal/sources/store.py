@@ -14,6 +14,8 @@ Layout under one root folder:
 - ``load_log/``: for every load, the event dates it wrote to with the rows it
   added and replaced there, partitioned by the date of the load's stamp.  It
   names the partitions to look at when periods are recounted.
+- ``user_sets/``: the users of each day as bitmaps, partitioned by
+  ``event_month``.  Kept only once :meth:`EventStore.build_user_sets` has made it.
 - ``count_log/``: every recount of a day or month with the stored count before
   and after it.
 
@@ -36,6 +38,7 @@ from pyspark.sql import types as T
 
 from shoal.functions.times import utc
 from shoal.operators.merge import on_days
+from shoal.operators.usersets import USER_SETS_SCHEMA, daily_sets
 from shoal.schemas import (
     COUNT_LOG_SCHEMA,
     DAU_SCHEMA,
@@ -119,6 +122,7 @@ class EventStore:
         self.dau_path = f"{self.root}/dau"
         self.mau_path = f"{self.root}/mau"
         self.user_days_path = f"{self.root}/user_days"
+        self.user_sets_path = f"{self.root}/user_sets"
         self.load_log_path = f"{self.root}/load_log"
         self.count_log_path = f"{self.root}/count_log"
 
@@ -179,6 +183,10 @@ class EventStore:
             self.user_days_path
         )
 
+    def user_sets(self) -> DataFrame:
+        """The users of each day as bitmaps, see :func:`shoal.operators.usersets.daily_sets`."""
+        return self.spark.read.schema(USER_SETS_SCHEMA).option("basePath", self.user_sets_path).parquet(self.user_sets_path)
+
     def load_log(self) -> DataFrame:
         """What each load wrote, one row per load and event date."""
         return self.spark.read.schema(LOAD_LOG_SCHEMA).option("basePath", self.load_log_path).parquet(self.load_log_path)
@@ -202,6 +210,17 @@ class EventStore:
 
     # -- writes -------------------------------------------------------------
 
+    def build_user_sets(self) -> None:
+        """Make the table of daily user sets; from then on every change of the event table keeps it current."""
+        sets = daily_sets(self.user_days()).hint("rebalance", "event_month")
+        sets.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_month").parquet(self.user_sets_path)
+
+    def _refresh_user_sets(self, months: list[date]) -> None:
+        """Bring the sets of these months in line with ``user_days``, if sets are kept."""
+        if _exists(self.spark, self.user_sets_path):
+            users = self.user_days().where(F.col("event_month").isin(months))
+            self._replace_partitions(daily_sets(users), self.user_sets_path, USER_SETS_SCHEMA, "event_month", months)
+
     def append_load_log(self, rows: DataFrame) -> None:
         """Add entries (without ``stamp_date``) to the load log."""
         dated = rows.withColumn("stamp_date", F.to_date("dl_updated_at")).select(*LOAD_LOG_SCHEMA.names)
@@ -266,6 +285,8 @@ class EventStore:
             out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_month").parquet(
                 self.user_days_path
             )
+            if _exists(self.spark, self.user_sets_path):
+                self.build_user_sets()
             return
         # At most one row per calendar day; as literals they name the months to read.
         days = sorted(row["event_date"] for row in events.select("event_date").distinct().collect())
@@ -275,6 +296,7 @@ class EventStore:
         kept = self.user_days().where(F.col("event_month").isin(months) & ~F.col("event_date").isin(days)).select("distinct_id", "event_date")
         out = kept.unionByName(pairs).withColumn("event_month", F.trunc("event_date", "month"))
         self._staged_swap(out.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month")
+        self._refresh_user_sets(months)
 
     def _replace_partitions(self, rows: DataFrame, path: str, schema: T.StructType, partition: str, values: list) -> None:
         """Replace exactly the partitions ``values`` with ``rows``; those without rows are left empty.
@@ -295,6 +317,7 @@ class EventStore:
     def replace_user_months(self, rows: DataFrame, months: list) -> None:
         """Replace the ``user_days`` partitions of ``months`` with ``rows``."""
         self._replace_partitions(rows.hint("rebalance", "event_month"), self.user_days_path, USER_DAYS_SCHEMA, "event_month", months)
+        self._refresh_user_sets(months)
 
     def replace_dau_months(self, rows: DataFrame, months: list) -> None:
         """Replace the daily counts of ``months`` with ``rows``."""
