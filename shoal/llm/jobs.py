@@ -17,6 +17,7 @@ from shoal.llm.near_vectors import near_vector_groups
 from shoal.llm.packing import cut_documents, pack_pieces, packing_digests
 from shoal.llm.passages import repeated_passages, without_repeated_passages
 from shoal.llm.perplexity import quality_report
+from shoal.llm.staging import bound_batches
 from shoal.llm.toxicity import THRESHOLD, held_out, score_toxicity, toxicity_report, train
 from shoal.llm.url_filter import Rule, judge_urls
 from shoal.llm.web_archives import archive_round_trip
@@ -106,6 +107,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts."""
+    bound_batches(spark)
     labels = read(spark, data_dir, "labels").where(~held_out())
     scored = score_toxicity(docs, train(docs, labels))
     return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
@@ -118,14 +120,18 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is at least 80% alike in five-word shingles."""
+    bound_batches(spark)
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the long passages that an earlier document has too; ``n_chars`` follows the text."""
-    return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the long passages that an earlier document has too; ``n_chars``, if there, follows the text."""
+    bound_batches(spark)
+    cut = without_repeated_passages(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces with their ids and their places in training sequences of 2048 tokens."""
+    bound_batches(spark)
     return pack_pieces(cut_documents(docs, tokenizer_file(WORD_VOCABULARY)))

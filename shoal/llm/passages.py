@@ -155,6 +155,56 @@ def shared_spans(known: np.ndarray, least: int) -> list[tuple[int, int]]:
     return [(start, stop) for start, stop, _ in spans if stop - start >= least]
 
 
+def _longest(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that lie in no other."""
+    kept: list[tuple[int, int]] = []
+    for start, stop in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not kept or stop > kept[-1][1]:
+            kept.append((start, stop))
+    return kept
+
+
+def common_spans(values: np.ndarray, source: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Passages of a text, as ranges of its shingles, that a source has too, in the same order.
+
+    Shingles that are all known to the source may still stand in other places there.  So each passage hangs on
+    a stretch that the source has word for word, and others count only where the source has them about as far
+    from that stretch.  At 80% likeness, every passage has such a stretch of 16 shingles: an edit changes at
+    least four, and eight times as many must be unchanged.
+    """
+    known = np.isin(values, source)
+    rough = shared_spans(known, least)
+    size, drift = max(1, min(16, (least - SHINGLE_WORDS) // 2)), least // 4
+    if not rough or len(source) < size:
+        return []
+    theirs, ours = run_hashes(source, size), run_hashes(values, size)
+    order = np.argsort(theirs, kind="stable")
+    place = np.minimum(np.searchsorted(theirs[order], ours), len(order) - 1)
+    at = np.flatnonzero(theirs[order[place]] == ours)
+    shift = order[place[at]] - at
+
+    # One number for each shingle and place of the source, far enough apart that neighbours are the same shingle.
+    names, rank = np.unique(source, return_inverse=True)
+    width = len(source) + 2 * drift + 1
+    places = np.sort(rank * width + np.arange(len(source)))
+    rank = np.searchsorted(names, values) * width
+    found: set[tuple[int, int]] = set()
+    for start, stop in rough:
+        here = slice(*np.searchsorted(at, [start, stop - size + 1]))
+        borders = np.flatnonzero(np.abs(np.diff(shift[here])) > drift) + 1
+        for anchors, shifts in zip(np.split(at[here], borders), np.split(shift[here], borders), strict=True):
+            if len(anchors):
+                word = np.arange(start, stop)
+                nearest = shifts[np.maximum(np.searchsorted(anchors, word, side="right") - 1, 0)]
+                wanted = rank[start:stop] + np.clip(word + nearest, 0, len(source) - 1)
+                after = np.searchsorted(places, wanted)
+                gap = np.minimum(
+                    np.abs(places[np.minimum(after, len(places) - 1)] - wanted), np.abs(wanted - places[np.maximum(after - 1, 0)])
+                )
+                found.update((start + first, start + last) for first, last in shared_spans(known[start:stop] & (gap <= drift), least))
+    return _longest(found)
+
+
 def _compare(pairs: DataFrame, passage_words: int) -> DataFrame:
     """(text_key, source_key, first_word, n_words, first_byte, end_byte) of passages that the source has too."""
     least = passage_words - SHINGLE_WORDS + 1
@@ -167,8 +217,7 @@ def _compare(pairs: DataFrame, passage_words: int) -> DataFrame:
                 (words,) = word_slices(batch.column("text").slice(row, 1))
                 if len(words.hashes) < passage_words:
                     continue
-                known = np.isin(shingles(words, SHINGLE_WORDS)[0], shingles(source, SHINGLE_WORDS)[0])
-                for start, stop in shared_spans(known, least):
+                for start, stop in common_spans(shingles(words, SHINGLE_WORDS)[0], shingles(source, SHINGLE_WORDS)[0], least):
                     last = stop + SHINGLE_WORDS - 2
                     found.append((row, start, last - start + 1, int(words.start[start]), int(words.end[last])))
             row, *columns = np.array(found, dtype=np.int64).reshape(-1, 5).T
@@ -183,7 +232,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     Columns: doc_id, text_key, source_id (the earlier document), first_word and n_words, first_byte and
     end_byte of the passage in the UTF-8 text.  A passage has at least ``passage_words`` words and is at
-    least 80% alike in five-word shingles; case is ignored.  Earlier means a smaller doc_id, so the first
+    least 80% alike in five-word shingles, which stand in the same order; case is ignored.  Earlier means a smaller doc_id, so the first
     occurrence never appears.  Null, empty and shorter texts have no passages, and rows without a doc_id
     are not compared.  Passages of one document may overlap if they have different sources.
     """
@@ -197,6 +246,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     recurring = windows.join(firsts, "value")
     by_value = recurring.where((F.col("doc_id") > F.col("source.doc_id")) & (around >= least))
     by_value = by_value.select("doc_id", F.col("source.doc_id").alias("source_id"), "word", F.col("word").alias("first"), F.col("word").alias("last"))
+    by_value = staging.keep(by_value, "by-value")
 
     # Copies of a text are compared once, as the first of them.
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
@@ -204,7 +254,8 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     own, source = (groups.select(F.col("lowest_id").alias(name), F.col("text_key").alias(key)) for name, key in (("doc_id", "text_key"), ("source_id", "source_key")))
 
     listed = recurring.groupBy("doc_id").agg(F.collect_list(F.struct("word", "before", "after", "turn")).alias("windows")).join(own, "doc_id")
-    keys = staging.keep(surroundings(docs.withColumn("text_key", F.xxhash64("text")).join(listed, ["doc_id", "text_key"]), passage_words), "keys")
+    keys = staging.keep(surroundings(docs.withColumn("text_key", F.xxhash64("text")).join(listed, ["doc_id", "text_key"]), passage_words), "keys", compression="zstd")
+    staging.drop("windows", "firsts")
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id").drop("last_id")
     # Written first, so that the join may split the rows of a key that many texts have.
     holders = staging.keep(holders, "holders")
@@ -212,6 +263,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     matched = by_value.union(by_key).join(own, "doc_id").join(source, "source_id")
     matched = staging.keep(matched.select("text_key", "source_key", "first", "last").where("text_key <> source_key"), "matched")
+    staging.drop("keys", "holders", "by-value")
     wanted = matched.select("text_key").union(matched.select("source_key")).union(groups.where("n > 1").select("text_key")).distinct().join(groups, "text_key")
     bodies = docs.withColumn("text_key", F.xxhash64("text")).join(wanted.select("text_key", F.col("lowest_id").alias("doc_id")), ["text_key", "doc_id"])
     bodies = staging.keep(bodies.select("text_key", "text").where("text IS NOT NULL"), "bodies")

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.session import work_dir
+from shoal.sources.store import delete_path
 
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send at most 8 MB at a time to Python workers, so that long texts don't add up in their memory."""
+    spark.conf.set(BATCH_BYTES, str(8 << 20))
+
+
 class Staging:
     """Keeps one run's intermediate tables.
 
@@ -20,7 +29,7 @@ class Staging:
         self.spark = spark
         self.root = work_dir(spark, name)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` under ``name`` and return the written table.
 
         Nothing reads the write's shuffle files afterwards, so Spark is asked to delete them at once
@@ -30,7 +39,12 @@ class Staging:
         before = self.spark.conf.get(DROP_SHUFFLES, "false")
         self.spark.conf.set(DROP_SHUFFLES, "true")
         try:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", compression).parquet(path)
         finally:
             self.spark.conf.set(DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        for name in names:
+            delete_path(self.spark, f"{self.root}/{name}")
