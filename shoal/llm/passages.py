@@ -17,6 +17,7 @@ it, so a passage found in thousands of documents costs a few comparisons per doc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoal.llm.staging import Staging
-from shoal.llm.wordhash import Words, mix, run_hashes, shingles, word_slices
+from shoal.llm.wordhash import Words, mix, run_hashes, shingles, text_buffer, word_slices
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
 PERMUTATIONS = 2
 SIMILARITY = 0.8
+KEYS_AT_ONCE = 100_000
 
 _SALTS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64))
 
@@ -69,6 +71,26 @@ def _separated(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, text
 
 
+class _Text(NamedTuple):
+    """One text's shingle hashes, and where its words begin and end in its bytes."""
+
+    values: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def _texts(column: pa.Array) -> Iterator[_Text]:
+    """Every text of a column; many are hashed at once."""
+    _, offsets = text_buffer(column)
+    for words in word_slices(column):
+        values, bounds = shingles(words, SHINGLE_WORDS)
+        values = np.maximum(values, np.uint64(1))
+        for row in range(words.n_rows):
+            mine = slice(words.bounds[row], words.bounds[row + 1])
+            before = offsets[words.first_row + row] - offsets[words.first_row]
+            yield _Text(values[bounds[row] : bounds[row + 1]], words.start[mine] - before, words.end[mine] - before)
+
+
 def window_table(docs: DataFrame, passage_words: int) -> DataFrame:
     """(value, doc_id, word, before, after, turn) for every compact window of every text.
 
@@ -119,18 +141,26 @@ def surroundings(texts: DataFrame, passage_words: int) -> DataFrame:
     """(key, doc_id, word, first, last) for the listed ``windows`` of each text, as in ``_keys_around``."""
     least = passage_words - SHINGLE_WORDS + 1
 
+    def batch_of(doc_ids: pa.Array, rows: list[int], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        key, *places = (np.concatenate(column) for column in zip(*found, strict=True))
+        doc_id = doc_ids.take(pa.array(np.repeat(rows, [len(part[0]) for part in found])))
+        columns = [pa.array(key.view(np.int64)), doc_id, *(pa.array(column.astype(np.int32)) for column in places)]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "word", "first", "last"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = batch.column("windows")
-            for row in range(len(batch)):
-                (words,) = word_slices(batch.column("text").slice(row, 1))
+            windows, doc_ids = batch.column("windows"), batch.column("doc_id")
+            rows, found, size = [], [], 0
+            for row, text in enumerate(_texts(batch.column("text"))):
                 listed = np.stack([column.to_numpy() for column in windows[row].values.flatten()], axis=1).astype(np.int64)
-                values = np.maximum(shingles(words, SHINGLE_WORDS)[0], np.uint64(1))
-                key, *places = _keys_around(values, listed, least)
-                doc_id = batch.column("doc_id").take(pa.array(np.full(len(key), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), doc_id, *(pa.array(column.astype(np.int32)) for column in places)], names=["key", "doc_id", "word", "first", "last"]
-                )
+                rows.append(row)
+                found.append(_keys_around(text.values, listed, least))
+                size += len(found[-1][0])
+                if size > KEYS_AT_ONCE:
+                    yield batch_of(doc_ids, rows, found)
+                    rows, found, size = [], [], 0
+            if rows:
+                yield batch_of(doc_ids, rows, found)
 
     key, *rest = T.StructType.fromDDL("key long, word int, first int, last int").fields
     return texts.select("doc_id", "text", "windows").mapInArrow(run, T.StructType([key, texts.schema["doc_id"], *rest]))
@@ -172,9 +202,20 @@ def common_spans(values: np.ndarray, source: np.ndarray, least: int) -> list[tup
     from that stretch.  At 80% likeness, every passage has such a stretch of 16 shingles: an edit changes at
     least four, and eight times as many must be unchanged.
     """
-    known = np.isin(values, source)
+    if not len(source):
+        return []
+    # One number for each shingle and place of the source, far enough apart that neighbours are the same shingle.
+    drift = least // 4
+    width = len(source) + 2 * drift + 1
+    order = np.argsort(source, kind="stable")
+    ranked = source[order]
+    fresh = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    places = (np.cumsum(fresh) - 1) * width + order
+    names = ranked[fresh]
+    rank = np.minimum(np.searchsorted(names, values), len(names) - 1)
+    known = names[rank] == values
     rough = shared_spans(known, least)
-    size, drift = max(1, min(16, (least - SHINGLE_WORDS) // 2)), least // 4
+    size = max(1, min(16, (least - SHINGLE_WORDS) // 2))
     if not rough or len(source) < size:
         return []
     theirs, ours = run_hashes(source, size), run_hashes(values, size)
@@ -182,12 +223,6 @@ def common_spans(values: np.ndarray, source: np.ndarray, least: int) -> list[tup
     place = np.minimum(np.searchsorted(theirs[order], ours), len(order) - 1)
     at = np.flatnonzero(theirs[order[place]] == ours)
     shift = order[place[at]] - at
-
-    # One number for each shingle and place of the source, far enough apart that neighbours are the same shingle.
-    names, rank = np.unique(source, return_inverse=True)
-    width = len(source) + 2 * drift + 1
-    places = np.sort(rank * width + np.arange(len(source)))
-    rank = np.searchsorted(names, values) * width
     found: set[tuple[int, int]] = set()
     for start, stop in rough:
         here = slice(*np.searchsorted(at, [start, stop - size + 1]))
@@ -196,7 +231,7 @@ def common_spans(values: np.ndarray, source: np.ndarray, least: int) -> list[tup
             if len(anchors):
                 word = np.arange(start, stop)
                 nearest = shifts[np.maximum(np.searchsorted(anchors, word, side="right") - 1, 0)]
-                wanted = rank[start:stop] + np.clip(word + nearest, 0, len(source) - 1)
+                wanted = rank[start:stop] * width + np.clip(word + nearest, 0, len(source) - 1)
                 after = np.searchsorted(places, wanted)
                 gap = np.minimum(
                     np.abs(places[np.minimum(after, len(places) - 1)] - wanted), np.abs(wanted - places[np.maximum(after - 1, 0)])
@@ -212,14 +247,11 @@ def _compare(pairs: DataFrame, passage_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for row in range(len(batch)):
-                (source,) = word_slices(batch.column("source_text").slice(row, 1))
-                (words,) = word_slices(batch.column("text").slice(row, 1))
-                if len(words.hashes) < passage_words:
-                    continue
-                for start, stop in common_spans(shingles(words, SHINGLE_WORDS)[0], shingles(source, SHINGLE_WORDS)[0], least):
+            both = zip(_texts(batch.column("text")), _texts(batch.column("source_text")), strict=True)
+            for row, (text, source) in enumerate(both):
+                for start, stop in common_spans(text.values, source.values, least) if len(text.start) >= passage_words else []:
                     last = stop + SHINGLE_WORDS - 2
-                    found.append((row, start, last - start + 1, int(words.start[start]), int(words.end[last])))
+                    found.append((row, start, last - start + 1, int(text.start[start]), int(text.end[last])))
             row, *columns = np.array(found, dtype=np.int64).reshape(-1, 5).T
             keys = [batch.column(name).take(pa.array(row)) for name in ("text_key", "source_key")]
             yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], names=["text_key", "source_key", "first_word", "n_words", "first_byte", "end_byte"])
