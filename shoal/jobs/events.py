@@ -99,7 +99,7 @@ def upsert_events(spark, data_dir, run_id=RUN_ID) -> DataFrame:
 
 def event_table_layout(spark, data_dir) -> DataFrame:
     """Write the event table in day partitions (rows ordered by load stamp) and read it back."""
-    return store_from_history(spark, data_dir, "layout").events()
+    return store_from_history(spark, data_dir, "layout").events().select(*STORED_COLUMNS, "event_date")
 
 
 def event_table_scan(spark, data_dir, from_date="2022-09-01", to_date="2022-09-07") -> DataFrame:
@@ -110,7 +110,7 @@ def event_table_scan(spark, data_dir, from_date="2022-09-01", to_date="2022-09-0
     store = store_from_history(spark, data_dir, "scan")
     lo = F.lit(from_date).cast("date")
     hi = F.lit(to_date).cast("date")
-    return store.events().where((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
+    return store.events().where((F.col("event_date") >= lo) & (F.col("event_date") <= hi)).select(*STORED_COLUMNS, "event_date")
 
 
 def repair_elements_text(spark, data_dir) -> DataFrame:

@@ -15,6 +15,7 @@ from shoal.plans.daily import daily_load as run_daily_load
 from shoal.plans.daily import daily_metric_refresh as run_metric_refresh
 from shoal.plans.daily import daily_run as run_daily_run
 from shoal.plans.erase import erase_users as run_erase_users
+from shoal.plans.openload import load_open_records, stored_fields
 from shoal.plans.schedule import IMPACT_SCHEMA, backfill, start_store
 from shoal.plans.versioned import replay_versioned
 from shoal.schemas import STORED_COLUMNS
@@ -91,6 +92,13 @@ def daily_load(spark, data_dir, run_id=RUN_ID) -> DataFrame:
     return store.events().select(*STORED_COLUMNS)
 
 
+def open_schema_load(spark, data_dir, start="2022-10-01T00:00:00Z", end="2022-12-01T00:00:00Z") -> DataFrame:
+    """The fields without a table column that the events of ``[start, end)`` of pull time keep, one row each."""
+    store = store_from_history(spark, data_dir, "open-schema")
+    load_open_records(store, read_table(spark, data_dir, "pull_files"), start, end, end, f"{store.root}/open-load")
+    return stored_fields(store.events())
+
+
 def _refreshed(spark, data_dir, run_id, name):
     store, run = _loaded_store(spark, data_dir, run_id, name)
     run_metric_refresh(store, run.runtime)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoal.schemas import KEY_COLUMNS, STORED_COLUMNS
+from shoal.schemas import KEY_COLUMNS, OTHER_FIELDS, STORED_COLUMNS, TABLE_COLUMNS
 
 ACTION_UPDATE = "update"
 ACTION_INSERT = "insert"
@@ -31,11 +31,24 @@ def dedup_events(rows: DataFrame) -> DataFrame:
     Planned as a rank-1 window, which Spark turns into a partial top-1 before
     the shuffle, so repeated deliveries are thinned where they are read.  The
     key includes the event time, so a very active user still spreads over many
-    partitions.
+    partitions.  With ``other_fields``, see :func:`survivor_fields`.
     """
     cols = [c for c in STORED_COLUMNS if c in rows.columns]
     window = Window.partitionBy(*KEY_COLUMNS).orderBy(*survivor_order(cols))
-    return rows.select(*cols).withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    survivors = rows.select(*cols).withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    return survivors.join(survivor_fields(rows, window), KEY_COLUMNS, "left") if OTHER_FIELDS in rows.columns else survivors
+
+
+def survivor_fields(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """``(distinct_id, event_time, other_fields)`` of the keys whose surviving record has other fields.
+
+    Records that tie in every column survive together: each field takes its greatest value among them.
+    Values are compared name by name before they are gathered, so a map never holds more than the names.
+    """
+    first = rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1")
+    fields = first.select(*KEY_COLUMNS, F.explode(OTHER_FIELDS).alias("name", "value"))
+    greatest = fields.groupBy(*KEY_COLUMNS, "name").agg(F.max("value").alias("value"))
+    return greatest.groupBy(*KEY_COLUMNS).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias(OTHER_FIELDS))
 
 
 def merge_match(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -62,6 +75,11 @@ def on_days(events: DataFrame, days: list[date]) -> DataFrame:
     return dated.where(F.col("event_date").isin(days) if days else F.lit(False))
 
 
+def table_columns(rows: DataFrame, *more: str) -> DataFrame:
+    """The event table's columns in table order; ``other_fields`` only if the rows have it."""
+    return rows.select(*(c for c in TABLE_COLUMNS if c != OTHER_FIELDS or c in rows.columns), *more)
+
+
 def merged_partitions(source: DataFrame, target: DataFrame, days: list[date] | None = None) -> DataFrame:
     """New content of every event-date partition holding a source key.
 
@@ -70,7 +88,7 @@ def merged_partitions(source: DataFrame, target: DataFrame, days: list[date] | N
     partitions are not read: the source's dates, taken first unless ``days``
     has them, name the target's partitions.
     """
-    src = source.select(*STORED_COLUMNS).withColumn("event_date", F.to_date("event_time"))
-    in_days = on_days(target, touched_days(source) if days is None else days).select(*STORED_COLUMNS, "event_date")
+    src = table_columns(source).withColumn("event_date", F.to_date("event_time"))
+    in_days = table_columns(on_days(target, touched_days(source) if days is None else days), "event_date")
     kept = in_days.join(src.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-    return kept.unionByName(src)
+    return kept.unionByName(src, allowMissingColumns=True)

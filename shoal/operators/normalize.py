@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.ids import DEFAULT_ID_DIGITS, user_id
 from shoal.functions.times import base_name, parse_instant, ts_literal
-from shoal.schemas import EVENT_COLUMNS, NUMERIC_COLUMNS
+from shoal.schemas import EVENT_COLUMNS, NUMERIC_COLUMNS, OTHER_FIELDS
 
 REJECT_ID = "distinct_id"
 REJECT_TIME = "event_time"
@@ -45,13 +45,22 @@ def field_text(clean: Column, name: str) -> Column:
     return F.nullif(F.try_element_at(clean, F.lit(name)), F.lit(""))
 
 
+def other_fields(clean: Column) -> Column:
+    """A record's fields without a table column, by '$'-free name.
+
+    Strings are kept as they are, other values as JSON text.  Null and empty values count as absent.
+    """
+    known = [*EVENT_COLUMNS, "timestamp"]
+    return F.map_filter(clean, lambda name, value: ~name.isin(known) & (value != ""))
+
+
 def fill_missing_fields(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 16 event columns as text for every record (absent, null and '' are NULL).
 
     ``file`` is the base name of the record's file, overriding any file key;
     ``event_time`` comes from :func:`event_time_text`.
     """
-    keep = keep if keep is not None else [c for c in ("path", "pull_time", "pos") if c in records.columns]
+    keep = keep if keep is not None else [c for c in ("path", "pull_time", "pos", OTHER_FIELDS) if c in records.columns]
     clean = strip_key_marker(F.col("rec"))
     cols = []
     for name in EVENT_COLUMNS:
@@ -109,6 +118,11 @@ def stamp_load_time(rows: DataFrame, runtime) -> DataFrame:
     return rows.withColumn("dl_updated_at", stamp)
 
 
-def normalize(records: DataFrame, id_digits: int | None = DEFAULT_ID_DIGITS) -> DataFrame:
-    """Records to typed rows with a reject ``reason`` (NULL when accepted)."""
+def normalize(records: DataFrame, id_digits: int | None = DEFAULT_ID_DIGITS, keep_others: bool = False) -> DataFrame:
+    """Records to typed rows with a reject ``reason`` (NULL when accepted).
+
+    With ``keep_others`` the fields without a table column are kept in ``other_fields``.
+    """
+    if keep_others:
+        records = records.withColumn(OTHER_FIELDS, other_fields(strip_key_marker(F.col("rec"))))
     return with_reject_reason(typed_events(fill_missing_fields(records), id_digits))

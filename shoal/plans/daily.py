@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.times import export_start, ts_literal, utc
-from shoal.operators.merge import dedup_events, merged_partitions
+from shoal.operators.merge import dedup_events, merged_partitions, table_columns
 from shoal.operators.metrics import METRIC_DAU, METRIC_MAU, recount_touched, upsert_periods
 from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
-from shoal.schemas import EVENT_COLUMNS, LOAD_LOG_SCHEMA, STORED_COLUMNS
+from shoal.schemas import EVENT_COLUMNS, LOAD_LOG_SCHEMA, OTHER_FIELDS
 from shoal.sources.csv_exports import parse_export_bodies, select_exports, typed_export_rows
 from shoal.sources.store import EventStore, delete_path, materialize
 
@@ -154,6 +154,8 @@ def daily_load(
     union all read the same copy.  Only the event-date partitions holding
     source keys are rewritten, and the load log gets an entry for each of them.
     Both copies are deleted once the load has succeeded; the rejects stay.
+    Fields without a table column are stored with their events if the rows
+    have them in ``other_fields``.
 
     A load that failed can be run again.  If it had failed just before its log
     entry, the entry then counts the rows as updated.
@@ -165,8 +167,9 @@ def daily_load(
         source_rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/rejects")
         report.rejects_path = f"{work}/rejects"
         source_rows = source_rows.where(F.col("reason").isNull())
-    stamped = stamp_load_time(source_rows.select(*EVENT_COLUMNS), runtime)
-    source = materialize(dedup_events(stamped), f"{work}/source").select(*STORED_COLUMNS)
+    columns = [*EVENT_COLUMNS, OTHER_FIELDS] if OTHER_FIELDS in source_rows.columns else EVENT_COLUMNS
+    stamped = stamp_load_time(source_rows.select(*columns), runtime)
+    source = table_columns(materialize(dedup_events(stamped), f"{work}/source"))
     # One row per calendar day, however many events there are.
     loaded = source.groupBy(F.to_date("event_time").alias("day")).count().where("day IS NOT NULL").collect()
     n_loaded = {row["day"]: row["count"] for row in loaded}

@@ -40,7 +40,7 @@ from shoal.functions.times import utc
 from shoal.operators.merge import on_days, survivor_order, touched_days
 from shoal.operators.metrics import METRIC_DAU, METRIC_MAU, upsert_periods
 from shoal.plans.daily import SOURCE_CSV, SOURCE_PULLS, LoadSources
-from shoal.schemas import EVENT_COLUMNS, KEY_COLUMNS, STORED_COLUMNS
+from shoal.schemas import EVENT_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, TABLE_COLUMNS
 from shoal.sources.store import EventStore, materialize
 
 
@@ -90,8 +90,8 @@ def key_versions(start: DataFrame, deduped: DataFrame) -> DataFrame:
     """Every version of every key with ``run_id`` (0 for the starting table),
     ``is_new`` (no earlier version), ``next_run`` (the run that replaced it, NULL
     for the current one) and ``event_date``."""
-    base = start.select(F.lit(0).cast("bigint").alias("run_id"), *STORED_COLUMNS)
-    versions = base.unionByName(deduped.select(F.col("run_id").cast("bigint"), *STORED_COLUMNS))
+    base = start.select(F.lit(0).cast("bigint").alias("run_id"), *TABLE_COLUMNS)
+    versions = base.unionByName(deduped.select(F.col("run_id").cast("bigint"), *STORED_COLUMNS), allowMissingColumns=True)
     by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("run_id")
     return versions.select(
         "*",
@@ -292,7 +292,7 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     new_mau = last_counts(history, METRIC_MAU, "event_month")
 
     current = versions.where(F.col("next_run").isNull())
-    store.write_events(on_days(current, loaded_days).select(*STORED_COLUMNS))
+    store.write_events(on_days(current, loaded_days).select(*TABLE_COLUMNS))
     store.write_dau(upsert_periods(start_dau, new_dau, "event_date"))
     store.write_mau(upsert_periods(start_mau, new_mau, "event_month"))
     store.append_load_log(entries)

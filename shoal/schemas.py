@@ -25,6 +25,10 @@ EVENT_COLUMNS = ["distinct_id", "elements", "event", "event_time", "file", *GEO_
 
 STORED_COLUMNS = [*EVENT_COLUMNS, "dl_updated_at"]
 
+# A record's fields that the table has no column for, by name.  NULL where a load did not keep them.
+OTHER_FIELDS = "other_fields"
+TABLE_COLUMNS = [*STORED_COLUMNS, OTHER_FIELDS]
+
 NUMERIC_COLUMNS = {"geoip_latitude", "geoip_longitude"}
 
 
@@ -42,7 +46,13 @@ RECORD_SCHEMA = T.StructType([_event_field(c) for c in EVENT_COLUMNS])
 
 EVENT_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("dl_updated_at", T.TimestampType(), True)])
 
-EVENT_TABLE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType(), True)])
+EVENT_TABLE_SCHEMA = T.StructType(
+    [
+        *EVENT_SCHEMA.fields,
+        T.StructField(OTHER_FIELDS, T.MapType(T.StringType(), T.StringType()), True),
+        T.StructField("event_date", T.DateType(), True),
+    ]
+)
 
 DAU_SCHEMA = T.StructType(
     [

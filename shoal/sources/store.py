@@ -2,7 +2,7 @@
 
 Layout under one root folder:
 
-- ``events/``: the 17 event columns plus ``event_date``, partitioned by
+- ``events/``: the 17 event columns, ``other_fields`` and ``event_date``, partitioned by
   ``event_date`` (UTC date of ``event_time``), rows within a partition ordered
   by ``dl_updated_at`` so Parquet statistics can skip row groups by load stamp.
 - ``dau/``: ``event_date, cnt, dl_updated_at``, partitioned by ``event_month``.
@@ -46,7 +46,8 @@ from shoal.schemas import (
     EVENT_TABLE_SCHEMA,
     LOAD_LOG_SCHEMA,
     MAU_SCHEMA,
-    STORED_COLUMNS,
+    OTHER_FIELDS,
+    TABLE_COLUMNS,
 )
 from shoal.session import configure
 
@@ -108,7 +109,9 @@ def event_layout(rows: DataFrame) -> DataFrame:
     small days, so output files stay near the advisory size with one shuffle
     and no sampling pass.  The sort clusters each file by load stamp.
     """
-    dated = with_event_date(rows).select(*STORED_COLUMNS, "event_date")
+    if OTHER_FIELDS not in rows.columns:
+        rows = rows.withColumn(OTHER_FIELDS, F.lit(None).cast(EVENT_TABLE_SCHEMA[OTHER_FIELDS].dataType))
+    dated = with_event_date(rows).select(*TABLE_COLUMNS, "event_date")
     return dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "dl_updated_at")
 
 
