@@ -8,6 +8,9 @@ from shoal.operators import activity
 from shoal.sources.tables import read_table
 
 
+FUNNEL_STEPS = ("tank_profile_viewed", "fish_added", "water_test_logged")
+
+
 def all_events(spark, data_dir) -> DataFrame:
     """User, event and time of every archived and every current event."""
     columns = ["distinct_id", "event", "event_time"]
@@ -30,6 +33,11 @@ def user_growth_accounting(spark, data_dir) -> DataFrame:
     return activity.user_growth_accounting(all_events(spark, data_dir))
 
 
+def activation_funnel(spark, data_dir, steps=FUNNEL_STEPS) -> DataFrame:
+    """Users who go on from looking at a tank to adding fish and logging water tests within a week."""
+    return activity.activation_funnel(all_events(spark, data_dir), steps)
+
+
 # Reference SQL (DuckDB dialect).
 _EVENTS = """SELECT distinct_id, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
 FROM (SELECT distinct_id, event_time FROM event_archive UNION ALL SELECT distinct_id, event_time FROM event_history)"""
@@ -82,3 +90,16 @@ SELECT grain, p AS period_start,
        count(*) FILTER (WHERE earlier AND NOT here) AS lost_users
 FROM a GROUP BY grain, p
 """
+
+ACTIVATION_FUNNEL_SQL = """
+WITH e AS (SELECT distinct_id, event, event_time FROM event_archive UNION SELECT distinct_id, event, event_time FROM event_history),
+a AS (SELECT distinct_id, event_time AS at, event_time AS start FROM e WHERE event = 'tank_profile_viewed'),
+b AS (SELECT e.distinct_id, event_time AS at, max(start) AS start FROM e JOIN a ON a.distinct_id = e.distinct_id AND a.at < event_time
+      WHERE event = 'fish_added' GROUP BY ALL HAVING event_time - max(start) <= INTERVAL 168 HOUR),
+c AS (SELECT e.distinct_id, event_time AS at, max(start) AS start FROM e JOIN b ON b.distinct_id = e.distinct_id AND b.at < event_time
+      WHERE event = 'water_test_logged' GROUP BY ALL HAVING event_time - max(start) <= INTERVAL 168 HOUR),
+n AS (SELECT 1 AS step, 'tank_profile_viewed' AS event, count(DISTINCT distinct_id) AS n_users FROM a
+      UNION ALL SELECT 2, 'fish_added', count(DISTINCT distinct_id) FROM b
+      UNION ALL SELECT 3, 'water_test_logged', count(DISTINCT distinct_id) FROM c)
+SELECT step, event, n_users, n_users / nullif((SELECT n_users FROM n WHERE step = 1), 0) AS share_of_first FROM n
+"""

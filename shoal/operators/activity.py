@@ -6,7 +6,7 @@ combined before the shuffle, so a user with a third of all events costs no more
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,3 +132,30 @@ def user_growth_accounting(events: DataFrame) -> DataFrame:
         calendars.append(span.select(F.lit(grain).alias("grain"), F.explode(starts).alias("period_start")))
     joined = calendars[0].union(calendars[1]).join(counts[0].union(counts[1]), ["grain", "period_start"], "left")
     return joined.select("grain", "period_start", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in GROWTH_COUNTS))
+
+
+def activation_funnel(events: DataFrame, steps: Sequence[str], days: int = 7) -> DataFrame:
+    """How many users go through ``steps`` (event names) in order within ``days`` days, and how far the rest get.
+
+    ``step, event, n_users, share_of_first``, one row per step, with 0 for a step nobody reaches.  Each event
+    must be later than the one before; others in between don't matter, and any event of the first step may be
+    the start.
+
+    For every event the latest start that leads to it is carried from step to step.  Users are looked at in
+    stretches of ``days`` days, each together with the one before it, so a very active user spreads over
+    several tasks.
+    """
+    span = days * 86_400_000_000
+    at = F.unix_micros("event_time")
+    named = events.where(F.col("event").isin(list(steps))).select("distinct_id", "event", at.alias("at")).distinct()
+    own = F.floor(F.col("at") / F.lit(span))
+    seen = named.select("*", F.explode(F.array(own, own + 1)).alias("stretch"))
+    earlier = Window.partitionBy("distinct_id", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    starts = [f"start_{n}" for n in range(1, len(steps) + 1)]
+    for n, (step, start) in enumerate(zip(steps, starts)):
+        since = F.col("at") if n == 0 else F.max(starts[n - 1]).over(earlier)
+        seen = seen.withColumn(start, F.when((F.col("event") == step) & (F.col("at") - since <= span), since))
+    reached = seen.groupBy("distinct_id").agg(*(F.max(F.col(start).isNotNull()).alias(start) for start in starts))
+    counts = reached.agg(*(F.count_if(start).alias(start) for start in starts))
+    rows = F.array(*(F.struct(F.lit(n).alias("step"), F.lit(step).alias("event"), F.col(start).alias("n_users")) for n, (step, start) in enumerate(zip(steps, starts), 1)))
+    return counts.select("start_1", F.inline(rows)).select("step", "event", "n_users", F.try_divide("n_users", "start_1").alias("share_of_first"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from shoal.operators.activity import activity_sessions, rolling_active_users, user_growth_accounting
+from shoal.operators.activity import activation_funnel, activity_sessions, rolling_active_users, user_growth_accounting
 
 SCHEMA = "distinct_id long, event string, event_time timestamp"
 
@@ -51,3 +51,16 @@ def test_growth_accounts_for_every_active_and_lost_user(spark):
 def test_no_events_give_no_rows(spark):
     for report in (activity_sessions, rolling_active_users, user_growth_accounting):
         assert report(_events(spark)).count() == 0, report.__name__
+
+
+def test_funnel_steps_follow_each_other_within_the_limit(spark):
+    rows = [
+        (1, "a", "2022-12-01 00:00:00"), (1, "a", "2022-12-09 00:00:00"), (1, "b", "2022-12-10 00:00:00"), (1, "c", "2022-12-16 00:00:00"),
+        (2, "a", "2022-12-01 00:00:00"), (2, "b", "2022-12-01 00:00:00"), (2, "c", "2022-12-02 00:00:00"),
+        (3, "a", "2022-12-01 00:00:00"), (3, "b", "2022-12-07 00:00:00"), (3, "c", "2022-12-08 00:00:00.000001"),
+        (4, "b", "2022-12-01 00:00:00"), (None, "a", None), (5, None, "2022-12-01 00:00:00"),
+    ]
+    events = spark.createDataFrame([(user, name, at and datetime.fromisoformat(at).replace(tzinfo=timezone.utc)) for user, name, at in rows], SCHEMA)
+    found = [tuple(row) for row in activation_funnel(events.where("distinct_id IS NOT NULL"), ["a", "b", "c"]).collect()]
+    assert found == [(1, "a", 3, 1.0), (2, "b", 2, 2 / 3), (3, "c", 1, 1 / 3)]
+    assert [tuple(row) for row in activation_funnel(events, ["x", "a"]).collect()] == [(1, "x", 0, None), (2, "a", 0, None)]

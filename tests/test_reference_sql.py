@@ -32,6 +32,7 @@ CASES = [
     ("activity_sessions", activity.activity_sessions, activity.ACTIVITY_SESSIONS_SQL),
     ("rolling_active_users", activity.rolling_active_users, activity.ROLLING_ACTIVE_USERS_SQL),
     ("user_growth_accounting", activity.user_growth_accounting, activity.USER_GROWTH_ACCOUNTING_SQL),
+    ("activation_funnel", activity.activation_funnel, activity.ACTIVATION_FUNNEL_SQL),
     ("metric_invariant_check", reports.metric_invariant_check, reports.METRIC_INVARIANT_CHECK_SQL),
     ("check_not_null", reports.check_not_null, reports.CHECK_NOT_NULL_STATUS_SQL),
     ("check_expression", reports.check_expression, reports.CHECK_EXPRESSION_STATUS_SQL),
