@@ -6,10 +6,12 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoal.llm import lexical_search
-from shoal.llm.lexical_search import search_documents
+from shoal.llm.lexical_search import search_documents, stored_index
+from shoal.llm.staging import Staging
 from tests.llm.frames import documents, sentence
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -91,3 +93,10 @@ def test_odd_queries_and_empty_tables(spark, docs):
     ):
         assert result.columns == columns
         assert result.count() == 0
+
+
+def test_stored_blocks_are_read_one_at_a_time(spark, docs, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 40)
+    files = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in stored_index(docs, Staging(spark, "blocks")).inputFiles()]
+    assert max(file.num_rows for file in files) > 1
+    assert all(file.num_row_groups == file.num_rows for file in files)
