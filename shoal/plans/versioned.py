@@ -43,6 +43,8 @@ from shoal.plans.daily import SOURCE_CSV, SOURCE_PULLS, LoadSources
 from shoal.schemas import EVENT_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, TABLE_COLUMNS
 from shoal.sources.store import EventStore, materialize
 
+DAY_PARTS = 8  # tasks that share the keys of one day
+
 
 def run_days(load_runs: DataFrame) -> DataFrame:
     """Each run with every pull date its window covers (an equi-join key)."""
@@ -89,15 +91,21 @@ def dedup_per_run(rows: DataFrame) -> DataFrame:
 def key_versions(start: DataFrame, deduped: DataFrame) -> DataFrame:
     """Every version of every key with ``run_id`` (0 for the starting table),
     ``is_new`` (no earlier version), ``next_run`` (the run that replaced it, NULL
-    for the current one) and ``event_date``."""
+    for the current one) and ``event_date``.
+
+    Rows are shuffled once, by day and one of ``DAY_PARTS`` parts of its keys: all versions of a key
+    meet there, and each day is ready to be written by a few tasks.
+    """
     base = start.select(F.lit(0).cast("bigint").alias("run_id"), *TABLE_COLUMNS)
     versions = base.unionByName(deduped.select(F.col("run_id").cast("bigint"), *STORED_COLUMNS), allowMissingColumns=True)
-    by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("run_id")
-    return versions.select(
-        "*",
+    part = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(DAY_PARTS))
+    placed = versions.withColumn("event_date", F.to_date("event_time")).withColumn("_part", part).repartition("event_date", "_part")
+    by_key = Window.partitionBy("event_date", "_part", *KEY_COLUMNS).orderBy("run_id")
+    return placed.select(
+        *versions.columns,
         F.lag("run_id").over(by_key).isNull().alias("is_new"),
         F.lead("run_id").over(by_key).alias("next_run"),
-        F.to_date("event_time").alias("event_date"),
+        "event_date",
     )
 
 
@@ -247,7 +255,7 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     """
     spark = store.spark
     if sources._pull_rows is None:
-        sources.prepare(f"{store.root}/_sources")
+        sources.prepare(f"{store.root}/_sources", by_day=False)
     start_dau, start_mau = store.dau(), store.mau()
 
     tagged = materialize(dedup_per_run(tagged_source_rows(sources, load_runs)), f"{store.root}/_tagged")
@@ -258,7 +266,7 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     days = sorted({*loaded_days, *(row["event_date"] for row in logged.collect())})
 
     versions_path = f"{store.root}/versions"
-    versions = materialize(key_versions(on_days(store.events(), days), tagged), versions_path, "event_date")
+    versions = materialize(key_versions(on_days(store.events(), days), tagged), versions_path, "event_date", gathered=True)
     touched = materialize(touched_pairs(versions, load_runs), f"{store.root}/_touched")
     entries = materialize(load_entries(versions, load_runs), f"{store.root}/_entries")
     summaries = summarize(entries, touched, load_runs)
@@ -292,7 +300,7 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     new_mau = last_counts(history, METRIC_MAU, "event_month")
 
     current = versions.where(F.col("next_run").isNull())
-    store.write_events(on_days(current, loaded_days).select(*TABLE_COLUMNS))
+    store.write_events_from_copy(on_days(current, loaded_days))
     store.write_dau(upsert_periods(start_dau, new_dau, "event_date"))
     store.write_mau(upsert_periods(start_mau, new_mau, "event_month"))
     store.append_load_log(entries)

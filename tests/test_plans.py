@@ -13,6 +13,7 @@ from shoal.operators.metrics import daily_active_users, monthly_active_users, re
 from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
 from shoal.plans.schedule import start_store
+from shoal.plans.versioned import key_versions
 from shoal.schemas import EVENT_COLUMNS
 from shoal.sources.pulls import element_texts, quarantine, records_of, select_window
 from shoal.sources.store import EventStore, materialize
@@ -81,6 +82,12 @@ def test_upsert_reads_only_touched_partitions(spark, store, tmp_path):
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ = 2022-09-01", executed_plan(merged))
 
 
+def test_versions_are_shuffled_once_and_by_day(spark, store):
+    loaded = store.events().where("event_date = DATE'2022-09-01'").withColumn("run_id", F.lit(1))
+    exchanges = [line for line in executed_plan(key_versions(store.events(), loaded)).splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "hashpartitioning(event_date" in exchanges[0]
+
+
 def test_main_path_runs_no_python(spark, store, pulls):
     frames = [
         parsed_records(pulls),
