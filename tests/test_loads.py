@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoal.operators.metrics import as_metric_rows, full_refresh
 from shoal.plans.daily import LoadRun, LoadSources, daily_run
+from shoal.plans.schedule import backfill
 from shoal.plans.versioned import as_of, replay_versioned
 from shoal.schemas import EVENT_SCHEMA
 from shoal.sources.store import EventStore
@@ -137,6 +138,23 @@ def test_versioned_replay_equals_one_at_a_time(spark, scratch, sources):
     assert after_r1 == ["u02", "u03", "u04", "u05"]
 
 
+def test_backfill_equals_daily_runs_and_rewrites_days_once(spark, scratch, sources, monkeypatch):
+    seq, filled = _empty_store(spark, scratch, "seq"), _empty_store(spark, scratch, "filled")
+    for n, day in enumerate([_utc(2022, 10, 31), _utc(2022, 11, 1), _utc(2022, 11, 2)], 1):
+        daily_run(seq, sources, LoadRun(n, "pull_files", day, day + timedelta(days=1), day + timedelta(days=1)), f"{scratch}/d{n}")
+
+    def rewrite(store, rows):
+        raise AssertionError("a single day's load rewrote its partitions")
+
+    monkeypatch.setattr(EventStore, "write_events", rewrite)
+    for _ in range(2):  # Repeating a backfill changes no event and no count.
+        backfill(filled, sources.pull_files, "2022-10-31T00:00:00Z", "2022-11-03T00:00:00Z", f"{scratch}/exports")
+        assert sorted(filled.events().collect(), key=str) == sorted(seq.events().collect(), key=str)
+        assert _metrics(filled) == _metrics(seq)
+    rejects = spark.read.parquet(f"{filled.root}/_backfill/rejects").collect()
+    assert [row.reason for row in rejects] == ["distinct_id"]
+
+
 def test_incremental_equals_full_rebuild(spark, scratch, sources):
     store = _empty_store(spark, scratch, "inc")
     for i, r in enumerate([R1, R2, R3]):
