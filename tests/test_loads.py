@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,13 @@ def test_backfill_equals_daily_runs_and_rewrites_days_once(spark, scratch, sourc
     assert [row.reason for row in rejects] == ["distinct_id"]
 
 
+def test_event_files_are_packed_with_zstd(spark, scratch, sources):
+    store = _empty_store(spark, scratch, "packed")
+    daily_run(store, sources, R1, f"{scratch}/w1")
+    files = list(Path(store.events_path).glob("event_date=*/*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_incremental_equals_full_rebuild(spark, scratch, sources):
     store = _empty_store(spark, scratch, "inc")
     for i, r in enumerate([R1, R2, R3]):
