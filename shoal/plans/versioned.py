@@ -88,23 +88,29 @@ def dedup_per_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
-def key_versions(start: DataFrame, deduped: DataFrame) -> DataFrame:
+def key_versions(start: DataFrame, deduped: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Every version of every key with ``run_id`` (0 for the starting table),
     ``is_new`` (no earlier version), ``next_run`` (the run that replaced it, NULL
     for the current one) and ``event_date``.
 
     Rows are shuffled once, by day and one of ``DAY_PARTS`` parts of its keys: all versions of a key
-    meet there, and each day is ready to be written by a few tasks.
+    meet there, and each day is ready to be written by a few tasks.  Of starting rows that share a key or
+    have none, one is current; with ``keep_repeats`` all are until a run replaces them, as in daily loads.
     """
     base = start.select(F.lit(0).cast("bigint").alias("run_id"), *TABLE_COLUMNS)
     versions = base.unionByName(deduped.select(F.col("run_id").cast("bigint"), *STORED_COLUMNS), allowMissingColumns=True)
     part = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(DAY_PARTS))
     placed = versions.withColumn("event_date", F.to_date("event_time")).withColumn("_part", part).repartition("event_date", "_part")
-    by_key = Window.partitionBy("event_date", "_part", *KEY_COLUMNS).orderBy("run_id")
+    same_key = Window.partitionBy("event_date", "_part", *KEY_COLUMNS)
+    by_key = same_key.orderBy("run_id")
+    next_run = F.lead("run_id").over(by_key)
+    if keep_repeats:
+        first_load = F.min(F.when(F.col("run_id") > 0, F.col("run_id"))).over(same_key)
+        next_run = F.when(F.col("run_id") == 0, first_load).otherwise(next_run)
     return placed.select(
         *versions.columns,
         F.lag("run_id").over(by_key).isNull().alias("is_new"),
-        F.lead("run_id").over(by_key).alias("next_run"),
+        next_run.alias("next_run"),
         "event_date",
     )
 
@@ -247,11 +253,12 @@ def _mark(table: DataFrame):
     return utc(value) if value is not None else None
 
 
-def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFrame) -> VersionedResult:
+def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFrame, keep_repeats: bool = False) -> VersionedResult:
     """Apply the whole schedule to ``store`` (event table and metrics already
     started) and leave the same tables and logs as running each run in order.
 
-    Event partitions without a loaded key keep their files.
+    Event partitions without a loaded key keep their files.  With ``keep_repeats``, starting rows
+    that share a key stay, see :func:`key_versions`, and those without a user aren't counted, as in daily loads.
     """
     spark = store.spark
     if sources._pull_rows is None:
@@ -266,7 +273,7 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     days = sorted({*loaded_days, *(row["event_date"] for row in logged.collect())})
 
     versions_path = f"{store.root}/versions"
-    versions = materialize(key_versions(on_days(store.events(), days), tagged), versions_path, "event_date", gathered=True)
+    versions = materialize(key_versions(on_days(store.events(), days), tagged, keep_repeats), versions_path, "event_date", gathered=True)
     touched = materialize(touched_pairs(versions, load_runs), f"{store.root}/_touched")
     entries = materialize(load_entries(versions, load_runs), f"{store.root}/_entries")
     summaries = summarize(entries, touched, load_runs)
@@ -280,6 +287,8 @@ def replay_versioned(store: EventStore, sources: LoadSources, load_runs: DataFra
     pairs = known.select(F.lit(0).cast("bigint").alias("run_id"), "distinct_id", "event_date").unionByName(
         tagged.select(F.col("run_id").cast("bigint"), "distinct_id", F.to_date("event_time").alias("event_date"))
     )
+    if keep_repeats:
+        pairs = pairs.where(F.col("distinct_id").isNotNull())
     history = None
     for metric, stored, period, skipped in (
         (METRIC_DAU, start_dau, F.col("event_date"), "skipped_dau"),

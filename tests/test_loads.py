@@ -141,7 +141,11 @@ def test_versioned_replay_equals_one_at_a_time(spark, scratch, sources):
 
 
 def test_backfill_equals_daily_runs_and_rewrites_days_once(spark, scratch, sources, monkeypatch):
-    seq, filled = _empty_store(spark, scratch, "seq"), _empty_store(spark, scratch, "filled")
+    # Made-up stored events: a repeated key that no file holds, one that a file replaces, and two without a user.
+    known = [(8888, _utc(2022, 10, 31, 5)), (21925, _utc(2022, 10, 31, 0, 2)), (None, _utc(2022, 10, 31, 6))]
+    blank = dict.fromkeys(EVENT_SCHEMA.names) | {"dl_updated_at": _utc(2022, 10, 1)}
+    rows = [tuple({**blank, "distinct_id": user, "event_time": time}.values()) for user, time in known * 2]
+    seq, filled = (EventStore(spark, f"{scratch}/{name}").load_history(spark.createDataFrame(rows, EVENT_SCHEMA)) for name in ("seq", "filled"))
     for n, day in enumerate([_utc(2022, 10, 31), _utc(2022, 11, 1), _utc(2022, 11, 2)], 1):
         daily_run(seq, sources, LoadRun(n, "pull_files", day, day + timedelta(days=1), day + timedelta(days=1)), f"{scratch}/d{n}")
 
