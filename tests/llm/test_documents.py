@@ -205,6 +205,18 @@ def test_a_crowded_family_of_lines_is_one_group(spark, monkeypatch):
     assert {row.group_size for row in found} == {400} and sum(row.kept for row in found) == 1
 
 
+def test_pairs_among_many_unlike_lines_of_one_block_are_found(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "CROWD", 20)
+    rng = random.Random(5)
+    endings = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(40)]
+    texts = [f"wonderful {ending}{more}" for ending in endings for more in ("", "xy")]
+    found = line_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    groups = defaultdict(set)
+    for row in found:
+        groups[row.group_id].add(row.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[n, n + 1] for n in range(0, 80, 2)]
+
+
 def test_a_repeated_row_adds_no_lines(spark):
     rows = [(1, "one two three"), (1, "one two three"), (2, "one two three")]
     found = line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
