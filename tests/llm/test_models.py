@@ -102,6 +102,21 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert len(kept) >= 110
 
 
+def test_quality_tells_known_word_order_from_shuffled_words(spark):
+    words = sentence(1, 300)
+    starts = [(7 * n + 60) % 200 for n in range(160)]
+    prose = [words[start : start + 100] for start in starts]
+    shuffled = [list(np.random.default_rng(n).permutation(text)) for n, text in enumerate(prose[:20])]
+    rows = [(n, " ".join(text), "en") for n, text in enumerate([*prose, *shuffled])]
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(20, 160)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame([*rows, (None, "a row without an id", None), (0, None, "en")], "doc_id long, text string, lang string")
+    found = quality_report(docs, labels).collect()
+    assert len(found) == 182
+    # The 20 texts without a label have the order of the trusted ones.
+    assert len({row.doc_id for row in found if row.kept and row.doc_id is not None and row.doc_id < 160}) >= 155
+    assert not [row for row in found if row.kept and (row.doc_id or 0) >= 160]
+
+
 def test_rules_come_first_and_distrust_spreads_to_linked_hosts(spark):
     link = '<a href="https://{}/x">x</a>'
     pages = [
