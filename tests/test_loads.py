@@ -216,3 +216,12 @@ def test_dedup_survivor_is_fixed(spark):
     for _ in range(3):
         (only,) = dedup_events(df.repartition(3)).collect()
         assert (only.file, only.uuid, only.event) == ("f2", "c", "z")
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, scratch):
+    spark.range(0, 5_000_000, numPartitions=1).select(F.rand(1).alias("x")).write.parquet(f"{scratch}/numbers")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(f"{scratch}/numbers").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
