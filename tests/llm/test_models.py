@@ -117,6 +117,16 @@ def test_quality_tells_known_word_order_from_shuffled_words(spark):
     assert not [row for row in found if row.kept and (row.doc_id or 0) >= 160]
 
 
+def test_quality_tells_words_from_junk_in_the_same_script(spark):
+    cyrillic, other_letters = str.maketrans("abcdefghij", "абвгдежабв"), str.maketrans("абвгдеж", "зийклмн")
+    words = [word.translate(cyrillic) for word in sentence(1, 300)]
+    prose = [" ".join(words[(7 * n + 60) % 200 :][:100]) for n in range(160)]
+    rows = [(n, text, "ru") for n, text in enumerate([*prose, *(text.translate(other_letters) for text in prose[:20])])]
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(20, 160)], "doc_id long, quality int, toxic int")
+    kept = {row.doc_id for row in quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect() if row.kept}
+    assert len(kept) >= 155 and max(kept) < 160
+
+
 def test_rules_come_first_and_distrust_spreads_to_linked_hosts(spark):
     link = '<a href="https://{}/x">x</a>'
     pages = [
