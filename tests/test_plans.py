@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from shoal.operators.normalize import stamp_load_time
 from shoal.plans.ingest import parsed_records
 from shoal.plans.schedule import start_store
 from shoal.plans.versioned import key_versions
-from shoal.schemas import EVENT_COLUMNS
+from shoal.schemas import EVENT_COLUMNS, EVENT_TABLE_SCHEMA, STORED_COLUMNS
 from shoal.sources.pulls import element_texts, quarantine, records_of, select_window
-from shoal.sources.store import EventStore, materialize
+from shoal.sources.store import EventStore, event_layout, materialize
 from shoal.sources.tables import read_table
 
 RUNTIME = "2022-09-28T00:00:00Z"
@@ -82,6 +83,26 @@ def test_upsert_reads_only_touched_partitions(spark, store, tmp_path):
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ = 2022-09-01", executed_plan(merged))
 
 
+def test_a_load_shuffles_whole_rows_once(spark, store, tmp_path):
+    source = materialize(store.events().where("event_date = DATE'2022-09-01'").drop("event_date"), str(tmp_path / "source"))
+    merged = merged_partitions(source, store.events(), [date(2022, 9, 1)], parts=3)
+    exchanges = [line for line in executed_plan(event_layout(merged, gathered=True)).splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "hashpartitioning(event_date" in exchanges[0]
+
+
+def test_a_load_replaces_every_row_of_its_keys_and_no_other(spark):
+    def events(rows):
+        frame = spark.createDataFrame(rows, "distinct_id long, event_time timestamp, uuid string")
+        others = [F.lit(None).cast(EVENT_TABLE_SCHEMA[c].dataType).alias(c) for c in STORED_COLUMNS if c not in frame.columns]
+        return frame.select("*", *others)
+
+    noon, later = datetime(2022, 9, 1, 12), datetime(2022, 9, 1, 13)
+    stored = events([(1, noon, "old"), (1, noon, "repeat"), (1, later, "other time"), (2, noon, "other user"), (None, noon, "no user")])
+    loaded = events([(1, noon, "new"), (None, noon, "new, no user"), (3, noon, "added")])
+    merged = merged_partitions(loaded, stored, parts=3)
+    assert sorted(row.uuid for row in merged.collect()) == ["added", "new", "new, no user", "no user", "other time", "other user"]
+
+
 def test_versions_are_shuffled_once_and_by_day(spark, store):
     loaded = store.events().where("event_date = DATE'2022-09-01'").withColumn("run_id", F.lit(1))
     exchanges = [line for line in executed_plan(key_versions(store.events(), loaded)).splitlines() if "Exchange " in line]
